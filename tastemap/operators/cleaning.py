@@ -8,8 +8,11 @@ chains them.
 Plan notes. Exact copies of a line share their (user, item), so the
 line-level and the pair-level deduplication run after one shuffle on
 (user_id, item_id). The activity filters aggregate counts map-side and
-semi-join the kept keys back; adaptive execution broadcasts the kept keys
-when they turn out small and splits a hot product's partition otherwise.
+join the kept (unique) keys back with an inner join. A semi join would be
+pushed below the deduplicating aggregate and rescan the landed table once
+per filter; the inner join keeps one scan whose shuffle output is reused.
+Adaptive execution broadcasts the kept keys when they turn out small and
+splits a hot product's partition otherwise.
 """
 
 from __future__ import annotations
@@ -85,7 +88,7 @@ def filter_active_users(ratings: DataFrame, min_user: int = 50) -> DataFrame:
     if min_user <= 1:
         return ratings
     active = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_user)
-    return ratings.join(active.select("user_id"), on="user_id", how="left_semi")
+    return ratings.join(active.select("user_id"), on="user_id", how="inner")
 
 
 def filter_popular_items(ratings: DataFrame, min_item: int = 110) -> DataFrame:
@@ -97,7 +100,7 @@ def filter_popular_items(ratings: DataFrame, min_item: int = 110) -> DataFrame:
     if min_item <= 1:
         return ratings
     popular = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_item)
-    return ratings.join(popular.select("item_id"), on="item_id", how="left_semi")
+    return ratings.join(popular.select("item_id"), on="item_id", how="inner")
 
 
 def sample_ratings(ratings: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
