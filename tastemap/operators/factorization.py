@@ -92,7 +92,7 @@ TOPN_SCHEMA = T.StructType(
 )
 
 
-def _topn_kernel(n: int):
+def _topn_kernel(n: int, clip=None):
     def run(user_rows: pd.DataFrame, item_rows: pd.DataFrame) -> pd.DataFrame:
         if user_rows.empty or item_rows.empty:
             return pd.DataFrame({c: [] for c in TOPN_SCHEMA.fieldNames()})
@@ -106,6 +106,8 @@ def _topn_kernel(n: int):
         offset = np.where(biased, user_rows["mu"].fillna(0.0).to_numpy() + user_rows["bias"].fillna(0.0).to_numpy(), 0.0)
         scores = p @ q.T
         scores = np.where(biased[:, None], scores + offset[:, None] + bi[None, :], scores)
+        if clip is not None:
+            scores = np.clip(scores, clip[0], clip[1])
         keyed = np.round(scores, SCORE_DIGITS)
         for r, seen in enumerate(user_rows["seen"].to_numpy()):
             if seen is not None and len(seen):
@@ -136,10 +138,12 @@ def recommend(
     seen: DataFrame | None = None,
     n: int = 10,
     kinds=KINDS,
+    clip: tuple[float, float] | None = None,
 ) -> DataFrame:
     """Top-``n`` items per (model, audience user with factors in it) by the
     model's score (6 decimals, ties by item id), leaving out the user's
-    ``seen`` items when given (``user_id, item_id``).
+    ``seen`` items when given (``user_id, item_id``). With ``clip`` the
+    scores are clipped to that range before ranking.
 
     Items of a model are cut into blocks of about :data:`ITEMS_PER_BLOCK` and
     users into chunks of about :data:`USERS_PER_CHUNK`; each (block, chunk)
@@ -182,7 +186,7 @@ def recommend(
     partial = (
         user_rows.groupBy("model_id", "block", "chunk")
         .cogroup(item_rows.groupBy("model_id", "block", "chunk"))
-        .applyInPandas(_topn_kernel(n), TOPN_SCHEMA)
+        .applyInPandas(_topn_kernel(n, clip), TOPN_SCHEMA)
     )
     w = Window.partitionBy("model_id", "user_id").orderBy(F.round("score", SCORE_DIGITS).desc(), F.col("item_id").asc())
     return (
