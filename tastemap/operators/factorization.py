@@ -179,8 +179,10 @@ def recommend(
         user_rows = user_rows.join(seen_blocks, on=["user_id", "block"], how="left")
     else:
         user_rows = user_rows.withColumn("seen", F.lit(None).cast("array<string>"))
+    # Fresh aliases: users and items may come from one trained factor table,
+    # and the two cogrouped sides must not share attribute identities.
     item_rows = itf.select(
-        "model_id", "item_id", "factors", "bias", block_of("item_id").alias("block"),
+        *[F.col(c).alias(c) for c in ("model_id", "item_id", "factors", "bias")], block_of("item_id").alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"),
     )
     partial = (

@@ -50,7 +50,7 @@ def _knn_parts(train: DataFrame, test: DataFrame, k_nb: int = 20):
 
 def _mf_parts(train: DataFrame, test: DataFrame, params: training.SgdParams, kind: str):
     factors = training.train_sgd(train, params)
-    mu = factors.select("mu").first()[0]
+    mu = training.mean_rating(train)
     models, users, items = training.as_model_tables(factors, 1, kind, params.k, mu)
     audience = test.select("user_id").distinct()
     lists = fm.recommend(models, users, items, audience, train.select("user_id", "item_id"), K)
@@ -211,10 +211,10 @@ def evaluate_baselines_job(spark, folder, mode: str = "loo", k=20, min_user=DEFA
         kl = knn.knn_basic_recommend(train, corated, users, k, K)
         kp = knn.knn_basic_predict(train, corated, _requests(test), k).join(_requests(test).select("request_id", "rating"), on="request_id")
         factors = training.train_sgd(train, BASELINE)
-        mu = factors.select("mu").first()[0]
+        mu = training.mean_rating(train)
         models, uf, itf = training.as_model_tables(factors, 1, "biased", BASELINE.k, mu)
         sl = fm.recommend(models, uf, itf, users, train.select("user_id", "item_id"), K, clip=(1.0, 5.0))
-        sp = baseline_scores(factors, _requests(test))
+        sp = baseline_scores(factors, _requests(test), mu)
         for name, lists, pred in (("knn_basic", kl, kp), ("svd", sl, sp)):
             per = metrics.ranking_metrics(lists.select("user_id", "rank", "item_id"), truth, K)
             units.append(metrics.long_metrics(per, ["user_id"]).select(F.lit(name).alias("model"), "metric", "value"))

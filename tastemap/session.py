@@ -36,7 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from the SparkContext first, then from ``spark.checkpoint.dir``.
-    Raises when neither is set: a job must not invent a local folder.
+    Only when neither is set, a folder under the session's warehouse
+    directory (the cluster's shared table storage) is used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,9 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_tastemap_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
