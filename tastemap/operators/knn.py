@@ -300,3 +300,55 @@ def _catalogue_codes(ratings: DataFrame) -> DataFrame:
     return key_rank(ratings.select("item_id").distinct(), "item_id", pos_col="idx").select(
         F.col("idx").cast("int").alias("idx"), "item_id"
     )
+
+
+def approx_item_neighbors(
+    ratings: DataFrame, k: int = 20, threshold: float = 0.05, candidates_per_item: int | None = None, seed: int = 7
+) -> DataFrame:
+    """Neighbour lists for very large catalogues, with exact sims.
+
+    Candidates come from a sampled estimate of the all-raters cosine: each
+    rating of item i is kept with probability min(1, sqrt(g) / |i|) and
+    divided by min(sqrt(g), |i|), with g = 10 ln(items) / threshold, which
+    keeps the estimate unbiased and makes pairs above ``threshold`` survive
+    with high probability (dimension-independent sampling, as in Spark
+    MLlib's column similarities). Popular items are thinned most, so the
+    quadratic pair work no longer grows with their raters. Each item keeps
+    its ``candidates_per_item`` best estimates (3k by default); their exact
+    cosine is then computed by joining the candidate pairs to the full
+    ratings, about candidates x ratings of work. Lists rank the exact sims,
+    so a listed pair that is not a true neighbour never outranks one that is.
+    """
+    import math
+
+    from tastemap.operators.encoding import item_norms
+    from tastemap.operators.similarity import co_rating_stats
+
+    m = candidates_per_item or 3 * k
+    positive = ratings.where(F.col("rating") > 0).select("user_id", "item_id", "rating")
+    norms = item_norms(positive)
+    n_items = norms.count()
+    root_g = math.sqrt(10.0 * math.log(max(n_items, 2)) / threshold)
+    keep = F.least(F.lit(1.0), F.lit(root_g) / F.col("norm"))
+    draw = (F.pmod(F.xxhash64(F.lit(seed), "user_id", "item_id"), F.lit(1 << 30)).cast("double") + 0.5) / float(1 << 30)
+    sampled = (
+        positive.join(norms, on="item_id")
+        .where(draw < keep)
+        .select("user_id", "item_id", (F.col("rating") / F.least(F.lit(root_g), F.col("norm"))).alias("v"))
+    )
+    estimate = co_rating_stats(sampled).select("item_id", "neighbor_id", F.col("dot").alias("sim"))
+    cand = top_neighbors(estimate, m).select("item_id", F.col("neighbor_id").alias("j"))
+    left = positive.select("item_id", "user_id", F.col("rating").alias("_ri"))
+    right = positive.select(F.col("item_id").alias("j"), "user_id", F.col("rating").alias("_rj"))
+    dots = (
+        cand.join(left, on="item_id")
+        .join(right, on=["j", "user_id"])
+        .groupBy("item_id", "j")
+        .agg(F.sum(F.col("_ri") * F.col("_rj")).alias("_dot"))
+    )
+    exact = (
+        dots.join(norms.select("item_id", F.col("norm").alias("_ni")), on="item_id")
+        .join(norms.select(F.col("item_id").alias("j"), F.col("norm").alias("_nj")), on="j")
+        .select("item_id", F.col("j").alias("neighbor_id"), F.least(F.col("_dot") / (F.col("_ni") * F.col("_nj")), F.lit(1.0)).alias("sim"))
+    )
+    return top_neighbors(exact, k)

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tastemap.operators.ranking import key_rank
+from tastemap.session import cut_lineage
 
 BLOCK_ITEMS = 1024
 ROWS_PER_TILE = 2_000_000
@@ -125,6 +126,7 @@ def co_rating_stats(
         (F.col("idx") % block_items).cast("int").alias("loc"),
         F.col("v").cast("double").alias("v"),
     )
+    coded = cut_lineage(coded)
     block_rows = coded.groupBy("blk").count().agg(F.max("count")).first()[0] or 0
     salts = max(1, math.ceil(2 * block_rows / rows_per_tile))
 

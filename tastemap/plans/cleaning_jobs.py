@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.columns import to_stars
 from tastemap.operators import cleaning, profiling
-from tastemap.session import new_output_path
+from tastemap.session import cut_lineage, new_output_path
 from tastemap.sources.tables import read_clean_ratings_csv, read_table, write_ratings_csv
 from tastemap.functions.columns import parse_double, parse_long_truncated
 
@@ -26,8 +26,10 @@ def raw_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, folder: str, min_user: int = DEFAULT_MIN_USER, min_item: int = DEFAULT_MIN_ITEM) -> DataFrame:
-    """The clean ratings R of the landed table in ``folder``."""
-    return cleaning.clean_ratings(raw_ratings(spark, folder), min_user, min_item)
+    """The clean ratings R of the landed table in ``folder``, written once to
+    the shared checkpoint folder: every job reads R several times (counts,
+    joins, model fits), and none of them should rescan the landed lines."""
+    return cut_lineage(cleaning.clean_ratings(raw_ratings(spark, folder), min_user, min_item))
 
 
 def read_ratings_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,6 +66,13 @@ def item_neighbors_job(
     return knn.ItemKnnModel.load(spark, path).neighbors
 
 
+def approx_item_neighbors_job(
+    spark: SparkSession, folder: str, k: int = 20, threshold: float = 0.05, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM
+) -> DataFrame:
+    """Neighbour lists with exact sims from sampled-estimate candidates."""
+    return knn.approx_item_neighbors(clean(spark, folder, min_user, min_item), k, threshold)
+
+
 def save_load_knn_model_job(
     spark: SparkSession, folder: str, k: int = 20, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM, output=None
 ) -> DataFrame:

@@ -65,10 +65,16 @@ def new_output_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return it.
-
-    Used between iterations of a loop so a lost executor recomputes from
-    the last checkpoint instead of from the start.
+    """Write ``df`` as Parquet under the shared checkpoint folder and return
+    the table read back.
+
+    Used where a result feeds several actions or the next round of a loop:
+    later reads start from the written table, so nothing upstream is
+    recomputed and a lost executor never reaches back past this point.
+    One job writes the table (an eager RDD checkpoint would compute it
+    twice unless cached).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -88,3 +88,25 @@ def test_model_round_trip(spark, small, tmp_path):
     b = sorted(map(tuple, knn.knn_predict(loaded, req).collect()), key=str)
     assert a == b
     assert [r.score for r in knn.knn_predict(model, req).orderBy("request_id").collect()][1:] == [None, None, None]
+
+
+@pytest.mark.parametrize("params,threshold", [(dict(min_user=5, min_item=5), 0.05), (dict(min_user=20, min_item=20), 0.05), (dict(min_user=2, min_item=2), 0.05)])
+def test_approx_neighbors_meet_error_bounds(spark, sf001, params, threshold):
+    exact = {(r.item_id, r.neighbor_id): r.sim for r in kj.item_neighbors_job(spark, sf001, **params).collect()}
+    cos = {(r.item_id, r.neighbor_id): r.sim for r in kj.item_cosine_job(spark, sf001, **params).collect()}
+    kth = {}
+    for (i, _), s in exact.items():
+        kth[i] = min(kth.get(i, 2.0), s)
+    got = kj.approx_item_neighbors_job(spark, sf001, threshold=threshold, **params).collect()
+    per_item = {}
+    for r in got:
+        assert abs(r.sim - cos[(r.item_id, r.neighbor_id)]) < 1e-9
+        per_item.setdefault(r.item_id, []).append((r.rank, r.sim, r.neighbor_id))
+        if (r.item_id, r.neighbor_id) not in exact:
+            assert r.sim <= kth[r.item_id] + 1e-12
+    for rows in per_item.values():
+        rows.sort()
+        assert len(rows) <= 20 and len({n for _, _, n in rows}) == len(rows)
+        assert all(a[1] >= b[1] - 1e-12 for a, b in zip(rows, rows[1:]))
+    found = sum(1 for r in got if (r.item_id, r.neighbor_id) in exact)
+    assert found >= 0.9 * len(exact)
