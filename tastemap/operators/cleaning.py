@@ -83,6 +83,24 @@ def dedupe_ratings(valid_lines: DataFrame) -> DataFrame:
     return one_per_line.groupBy(*PAIR_KEY).agg(F.avg("rating").alias("rating"), F.max("ts").alias("ts"))
 
 
+def dedupe_with_star_bins(valid_lines: DataFrame) -> DataFrame:
+    """:func:`dedupe_ratings` plus ``n_bin1`` .. ``n_bin5``: how many of the
+    pair's lines fall in each star bin.
+
+    Summing the bin columns over all pairs gives the star histogram of the
+    parsed lines, so cleaning and its before-histogram share one scan and
+    one shuffle of the landed lines.
+    """
+    from tastemap.operators.profiling import star_bin
+
+    by_pair = valid_lines.repartition(*PAIR_KEY)
+    one_per_line = by_pair.groupBy(*PAIR_KEY, *LINE_KEY).agg(
+        F.first("rating").alias("rating"), F.first("ts").alias("ts")
+    )
+    bins = [F.count(F.when(star_bin("rating") == b, 1)).alias(f"n_bin{b}") for b in range(1, 6)]
+    return one_per_line.groupBy(*PAIR_KEY).agg(F.avg("rating").alias("rating"), F.max("ts").alias("ts"), *bins)
+
+
 def filter_active_users(ratings: DataFrame, min_user: int = 50) -> DataFrame:
     """Keep the rows of reviewers with at least ``min_user`` rows."""
     if min_user <= 1:

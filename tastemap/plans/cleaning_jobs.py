@@ -89,15 +89,32 @@ def clean_ratings_job(
     output: str | None = None,
 ) -> DataFrame:
     """Clean the landed lines and write R (Parquet and CSV) plus the star
-    histogram before and after cleaning. Returns R read back from the table."""
+    histogram before and after cleaning. Returns R read back from the table.
+
+    The landed lines are scanned and shuffled once: the deduplicated pairs
+    carry per-bin line counts, are written once, and both the filters and
+    the before-histogram read that table.
+    """
     out = output or new_output_path(spark, "clean_ratings")
-    raw = raw_ratings(spark, folder)
-    ratings = cleaning.clean_ratings(raw, min_user, min_item, fraction, seed)
-    ratings.write.mode("overwrite").parquet(f"{out}/ratings")
+    deduped = cut_lineage(cleaning.dedupe_with_star_bins(cleaning.valid_lines(raw_ratings(spark, folder))))
+    pairs = deduped.select("user_id", "item_id", "rating", "ts")
+    ratings = cleaning.filter_popular_items(cleaning.filter_active_users(pairs, min_user), min_item)
+    if fraction is not None:
+        ratings = cleaning.sample_ratings(ratings, fraction, seed)
+    ratings.select("user_id", "item_id", "rating", "ts").write.mode("overwrite").parquet(f"{out}/ratings")
     saved = spark.read.parquet(f"{out}/ratings")
     write_ratings_csv(saved, f"{out}/ratings_csv")
-    before = cleaning.read_ratings(raw).transform(cleaning.drop_incomplete).transform(cleaning.coerce_ratings)
-    profiling.rating_histogram(before, saved).write.mode("overwrite").parquet(f"{out}/rating_histogram")
+    before = deduped.select(
+        F.explode(F.array(*[F.struct(F.lit(b).alias("bin"), F.col(f"n_bin{b}").alias("n")) for b in range(1, 6)])).alias("_b")
+    ).groupBy(F.col("_b.bin").alias("bin")).agg(F.sum("_b.n").alias("n"))
+    after = profiling.rating_histogram(None, saved)
+    histogram = (
+        profiling._bins_frame(spark, ["before"])
+        .join(F.broadcast(before), on="bin", how="left")
+        .select("stage", "bin", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+        .unionByName(after)
+    )
+    histogram.write.mode("overwrite").parquet(f"{out}/rating_histogram")
     return saved
 
 

@@ -15,7 +15,7 @@ from tastemap.functions.columns import score_stars
 from tastemap.operators import factorization as fm
 from tastemap.operators import knn, metrics, similarity, splits, training
 from tastemap.plans.cleaning_jobs import DEFAULT_MIN_ITEM, DEFAULT_MIN_USER, clean
-from tastemap.plans.factor_jobs import rmse_job, saved_model_user_metrics, saved_models
+from tastemap.plans.factor_jobs import global_fold_split, rmse_job, saved_model_user_metrics, saved_models
 from tastemap.plans.training_jobs import BASELINE, baseline_scores
 from tastemap.session import new_output_path
 
@@ -170,17 +170,17 @@ def evaluate_leave_one_out_job(
 def compare_models_job(spark, folder, k=20, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
     """Metric x model table: the neighbour model trained on the global
     fold split against the first saved plain and biased models."""
-    ratings = clean(spark, folder, min_user, min_item)
-    train, test = splits.train_test(splits.split_global_kfold(ratings, 5, 42), 0)
+    split = global_fold_split(spark, folder, min_user, min_item)
+    train, test = split
     truth = test.select("user_id", "item_id")
     _, lists, pred = _knn_parts(train, test, k)
     knn_rows = _means(metrics.ranking_metrics(lists, truth, K), "knn").unionByName(_rmse_row(pred, "knn"))
 
     models, _, _ = saved_models(spark, folder)
     firsts = {r.kind: r.model_id for r in models.groupBy("kind").agg(F.min("model_id").alias("model_id")).collect()}
-    per = saved_model_user_metrics(spark, folder, min_user, min_item)
+    per = saved_model_user_metrics(spark, folder, min_user, min_item, split=split)
     saved_rank = metrics.long_metrics(per, ["model_id", "user_id"]).groupBy("model_id", "metric").agg(F.avg("value").alias("value"))
-    saved_err = rmse_job(spark, folder, min_user, min_item).select("model_id", F.lit("rmse").alias("metric"), F.col("rmse_stars").alias("value"))
+    saved_err = rmse_job(spark, folder, min_user, min_item, split=split).select("model_id", F.lit("rmse").alias("metric"), F.col("rmse_stars").alias("value"))
     saved_rows = saved_rank.unionByName(saved_err)
     cols = [knn_rows.select("metric", F.col("value").alias("knn"))]
     table = cols[0]

@@ -11,7 +11,7 @@ from tastemap.functions.columns import score_stars
 from tastemap.operators import factorization as fm
 from tastemap.operators import metrics, splits
 from tastemap.plans.cleaning_jobs import DEFAULT_MIN_ITEM, DEFAULT_MIN_USER, clean
-from tastemap.session import new_output_path
+from tastemap.session import cut_lineage, new_output_path
 from tastemap.sources.tables import read_table
 
 
@@ -61,8 +61,11 @@ def mf_init_job(spark, folder, k=20, seed=0, min_user=DEFAULT_MIN_USER, min_item
 
 
 def global_fold_split(spark, folder, min_user, min_item, test_fold=0, n_folds=5, seed=42):
+    """(train, test) of the global seeded folds of R; the fold table is
+    written once so both sides read it instead of re-ranking R."""
     ratings = clean(spark, folder, min_user, min_item)
-    return splits.train_test(splits.split_global_kfold(ratings, n_folds, seed), test_fold)
+    folded = cut_lineage(splits.split_global_kfold(ratings, n_folds, seed))
+    return splits.train_test(folded, test_fold)
 
 
 def saved_model_lists(spark, folder, train, test, n=10) -> DataFrame:
@@ -71,10 +74,10 @@ def saved_model_lists(spark, folder, train, test, n=10) -> DataFrame:
     return fm.recommend(models, users, items, audience, train.select("user_id", "item_id"), n)
 
 
-def saved_model_user_metrics(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM, k=10) -> DataFrame:
+def saved_model_user_metrics(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM, k=10, split=None) -> DataFrame:
     """Per (model_id, test user): precision, recall, map, ndcg at ``k`` of the
     saved models' lists against the held-out fold."""
-    train, test = global_fold_split(spark, folder, min_user, min_item)
+    train, test = split or global_fold_split(spark, folder, min_user, min_item)
     models, _, _ = saved_models(spark, folder)
     rows = fm.model_catalogue(models)
     ids = F.array(*[F.lit(r.model_id).cast("long") for r in rows]) if rows else F.array().cast("array<bigint>")
@@ -99,10 +102,10 @@ map_at_k_job = _metric_job("map")
 ndcg_at_k_job = _metric_job("ndcg")
 
 
-def rmse_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+def rmse_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM, split=None) -> DataFrame:
     """Per saved model: held-out counts, squared-error sums and RMSE by raw
     score and by stars."""
-    _, test = global_fold_split(spark, folder, min_user, min_item)
+    _, test = split or global_fold_split(spark, folder, min_user, min_item)
     models, users, items = saved_models(spark, folder)
     # (user_id, item_id) is unique in the test rows, so it serves as the request key.
     requests = test.select(F.to_json(F.array("user_id", "item_id")).alias("request_id"), "user_id", "item_id", "rating")
@@ -128,11 +131,12 @@ def metric_summary_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAUL
 def evaluate_saved_models_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
     """One long table: mean ranking metrics over test users and RMSE by
     score and by stars, per saved model."""
-    per = saved_model_user_metrics(spark, folder, min_user, min_item)
+    split = global_fold_split(spark, folder, min_user, min_item)
+    per = saved_model_user_metrics(spark, folder, min_user, min_item, split=split)
     ranking = metrics.long_metrics(per, ["model_id", "user_id"]).groupBy("model_id", "metric").agg(
         F.avg("value").alias("value"), F.count(F.lit(1)).alias("n")
     )
-    err = rmse_job(spark, folder, min_user, min_item)
+    err = rmse_job(spark, folder, min_user, min_item, split=split)
     errors = err.select(
         "model_id",
         F.explode(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.operators import encoding, knn, similarity, splits
+from tastemap.operators import cleaning, encoding, knn, similarity, splits
 from tastemap.plans.cleaning_jobs import DEFAULT_MIN_ITEM, DEFAULT_MIN_USER, clean
 from tastemap.session import new_output_path
 from tastemap.sources.tables import read_table
@@ -140,7 +140,8 @@ def recommend_next_products_job(
     the neighbours of what they rated, and writes the top ``n`` lists.
     """
     out = output or new_output_path(spark, "recommend_next_products")
-    clean(spark, folder, min_user, min_item).write.mode("overwrite").parquet(f"{out}/clean_ratings")
+    raw = read_table(spark, folder, "ratings_raw")
+    cleaning.clean_ratings(raw, min_user, min_item).write.mode("overwrite").parquet(f"{out}/clean_ratings")
     ratings = spark.read.parquet(f"{out}/clean_ratings")
     model = knn.train_item_knn(ratings, k)
     model.neighbors.write.mode("overwrite").parquet(f"{out}/neighbors")
