@@ -98,26 +98,32 @@ def _topn_kernel(n: int, clip=None):
             return pd.DataFrame({c: [] for c in TOPN_SCHEMA.fieldNames()})
         item_rows = item_rows.sort_values("item_id", kind="stable").reset_index(drop=True)
         q = np.stack(item_rows["factors"].to_numpy())
-        bi = item_rows["bias"].fillna(0.0).to_numpy()
+        # A NULL bias makes a biased score NULL, as in SQL arithmetic (NaN here).
+        bi = item_rows["bias"].astype("float64").to_numpy()
         ids = item_rows["item_id"].to_numpy()
         pos = {v: i for i, v in enumerate(ids)}
         p = np.stack(user_rows["factors"].to_numpy())
         biased = (user_rows["kind"] == "biased").to_numpy()
-        offset = np.where(biased, user_rows["mu"].fillna(0.0).to_numpy() + user_rows["bias"].fillna(0.0).to_numpy(), 0.0)
+        offset = user_rows["mu"].astype("float64").to_numpy() + user_rows["bias"].astype("float64").to_numpy()
         scores = p @ q.T
-        scores = np.where(biased[:, None], scores + offset[:, None] + bi[None, :], scores)
-        if clip is not None:
-            scores = np.clip(scores, clip[0], clip[1])
+        with np.errstate(invalid="ignore"):
+            scores = np.where(biased[:, None], scores + offset[:, None] + bi[None, :], scores)
+            if clip is not None:
+                scores = np.clip(scores, clip[0], clip[1])
         keyed = np.round(scores, SCORE_DIGITS)
+        # NULL scores rank after every real score (descending, nulls last).
+        keyed = np.where(np.isnan(keyed), -np.finfo(np.float64).max, keyed)
+        excluded = np.zeros(keyed.shape, dtype=bool)
         for r, seen in enumerate(user_rows["seen"].to_numpy()):
             if seen is not None and len(seen):
                 cols = [pos[s] for s in seen if s in pos]
-                keyed[r, cols] = -np.inf
+                excluded[r, cols] = True
+        keyed[excluded] = -np.inf
         take = min(n, len(ids))
         order = np.argsort(-keyed, axis=1, kind="stable")[:, :take]
         out_rows = np.repeat(np.arange(len(user_rows)), take)
         out_cols = order.reshape(-1)
-        valid = np.isfinite(keyed[out_rows, out_cols])
+        valid = ~excluded[out_rows, out_cols]
         return pd.DataFrame(
             {
                 "model_id": user_rows["model_id"].to_numpy()[out_rows][valid],

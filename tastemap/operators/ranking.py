@@ -32,7 +32,16 @@ def bits_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     return min(MAX_BUCKET_BITS, math.ceil(math.log2(rows / rows_per_bucket)))
 
 
-def _ranked(df: DataFrame, group_cols: list[str], bucket: Column, order: list[Column], pos_col: str, size_col: str | None) -> DataFrame:
+def _ranked(
+    df: DataFrame, group_cols: list[str], bucket: Column | None, order: list[Column], pos_col: str, size_col: str | None
+) -> DataFrame:
+    if bucket is None:
+        # One bucket: rank directly, no offsets to add.
+        local = Window.partitionBy(*group_cols).orderBy(*order)
+        out = df.withColumn(pos_col, (F.row_number().over(local) - 1).cast("long"))
+        if size_col:
+            out = out.withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*group_cols)))
+        return out
     keyed = df.withColumn("_bucket", bucket)
     part = [*group_cols, "_bucket"]
     counts = keyed.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
@@ -75,7 +84,8 @@ def hash_rank(
             largest = df.count()
         bits = bits_for(largest)
     order = [F.col(hash_col), *[F.col(c) for c in tie_cols]]
-    return _ranked(df, group_cols, hash_prefix_bucket(hash_col, bits), order, pos_col, size_col)
+    bucket = hash_prefix_bucket(hash_col, bits) if bits > 0 else None
+    return _ranked(df, group_cols, bucket, order, pos_col, size_col)
 
 
 def key_rank(df: DataFrame, key_col: str, pos_col: str = "idx", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
@@ -86,7 +96,7 @@ def key_rank(df: DataFrame, key_col: str, pos_col: str = "idx", rows_per_bucket:
     """
     n = df.count()
     if n <= rows_per_bucket:
-        bucket = F.lit(0)
+        bucket = None
     else:
         n_buckets = math.ceil(n / rows_per_bucket)
         fraction = min(1.0, 50.0 * n_buckets / n)

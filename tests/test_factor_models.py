@@ -59,3 +59,13 @@ def test_init_factors_statistics(spark, sf001):
     assert a == b
     row = df.first()
     assert row.bias == 0.0 and len(row.factors) == 20
+
+
+@pytest.mark.parametrize("name,fn,params", [
+    ("mf_recommend", fj.mf_recommend_job, dict(min_user=5, min_item=5)),
+    ("mf_recommend_including_seen", fj.mf_recommend_including_seen_job, {}),
+    ("mf_bias_predict", fj.mf_bias_predict_job, {}),
+    ("evaluate_saved_models", fj.evaluate_saved_models_job, dict(min_user=5, min_item=5)),
+])
+def test_odd_rows_match_reference(spark, odd, name, fn, params):
+    assert assert_same(fn(spark, odd, **params), odd, name, digits=5, **params) > 0

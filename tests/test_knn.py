@@ -110,3 +110,12 @@ def test_approx_neighbors_meet_error_bounds(spark, sf001, params, threshold):
         assert all(a[1] >= b[1] - 1e-12 for a, b in zip(rows, rows[1:]))
     found = sum(1 for r in got if (r.item_id, r.neighbor_id) in exact)
     assert found >= 0.9 * len(exact)
+
+
+@pytest.mark.parametrize("name,fn", [
+    ("knn_predict", kj.knn_predict_job),
+    ("knn_recommend", kj.knn_recommend_job),
+    ("knn_basic_predict", kj.knn_basic_predict_job),
+])
+def test_odd_rows_match_reference(spark, odd, name, fn):
+    assert assert_same(fn(spark, odd, **P), odd, name, **P) > 0
