@@ -10,7 +10,6 @@ and a partial top-N per group, then merged by a windowed limit.
 
 from __future__ import annotations
 
-import json
 import math
 
 import numpy as np

@@ -11,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.functions.columns import to_stars
 from tastemap.operators import cleaning, profiling
 from tastemap.session import cut_lineage, new_output_path
 from tastemap.sources.tables import read_clean_ratings_csv, read_table, write_ratings_csv
-from tastemap.functions.columns import parse_double, parse_long_truncated
+from tastemap.functions.columns import parse_double, parse_long_truncated, to_stars
 
 DEFAULT_MIN_USER = 50
 DEFAULT_MIN_ITEM = 110
@@ -182,7 +181,3 @@ def approx_activity_stats_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item
 
 def most_active_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
     return profiling.most_active(clean(spark, folder, min_user, min_item))
-
-
-def stars_of_lines(lines: DataFrame) -> DataFrame:
-    return lines.select("rating", to_stars(F.col("rating")).alias("stars"))

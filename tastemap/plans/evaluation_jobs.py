@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.functions.columns import score_stars
 from tastemap.operators import factorization as fm
 from tastemap.operators import knn, metrics, similarity, splits, training
 from tastemap.plans.cleaning_jobs import DEFAULT_MIN_ITEM, DEFAULT_MIN_USER, clean
@@ -222,7 +221,3 @@ def evaluate_baselines_job(spark, folder, mode: str = "loo", k=20, min_user=DEFA
     ranking = _union(units).groupBy("model", "metric").agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("n"))
     err = metrics.rmse(_union(preds), ["model"], "_p").select("model", F.lit("rmse").alias("metric"), F.col("rmse").alias("value"), F.col("n_predicted").alias("n"))
     return ranking.unionByName(err)
-
-
-def stars(df: DataFrame) -> DataFrame:
-    return df.withColumn("stars", score_stars("score"))

@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.functions.columns import score_stars
 from tastemap.operators import factorization as fm
 from tastemap.operators import metrics, splits
 from tastemap.plans.cleaning_jobs import DEFAULT_MIN_ITEM, DEFAULT_MIN_USER, clean
@@ -147,7 +146,3 @@ def evaluate_saved_models_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item
         ).alias("_e"),
     ).select("model_id", "_e.metric", "_e.value", "_e.n")
     return ranking.unionByName(errors)
-
-
-def stars_of(df: DataFrame) -> DataFrame:
-    return df.withColumn("stars", score_stars("score"))

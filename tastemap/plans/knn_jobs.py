@@ -8,7 +8,6 @@ trains the neighbour model and writes ten products per reviewer.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastemap.operators import cleaning, encoding, knn, similarity, splits
 from tastemap.plans.cleaning_jobs import DEFAULT_MIN_ITEM, DEFAULT_MIN_USER, clean
@@ -156,7 +155,3 @@ def recommend_next_products_lazy(spark: SparkSession, folder: str, min_user=20,
     ratings = clean(spark, folder, min_user, min_item)
     model = knn.train_item_knn(ratings, k)
     return knn.knn_recommend(model, ratings.select("user_id").distinct(), n)
-
-
-def flagship_columns(df: DataFrame) -> DataFrame:
-    return df.select(*knn.RECOMMENDATION_COLUMNS).orderBy("user_id", F.col("rank"))
