@@ -19,6 +19,8 @@ from tastemap.operators.similarity import item_cosine
 
 SIM_DIGITS = 9
 SCORE_DIGITS = 6
+# Catalogue positions one task expands per chunk when probing fallback items.
+PROBE_CHUNK = 100_000
 
 
 def top_neighbors(pairs: DataFrame, k: int = 20) -> DataFrame:
@@ -283,7 +285,14 @@ def knn_basic_recommend(ratings: DataFrame, corated: DataFrame, users: DataFrame
     catalogue = _catalogue_codes(ratings)
     excluded = seen.unionByName(scored.select("user_id", "item_id"))
     reach_n = excluded.groupBy("user_id").agg(F.count(F.lit(1)).alias("_x"))
-    probe = reach_n.select("user_id", F.explode(F.sequence(F.lit(0), F.col("_x") + F.lit(n - 1))).alias("idx"))
+    # Probe positions 0 .. x + n - 1, generated in chunks that are spread over
+    # tasks first, so a reviewer with a huge history is not expanded by one task.
+    chunk = PROBE_CHUNK
+    chunks = reach_n.select(
+        "user_id", "_x", F.explode(F.sequence(F.lit(0), F.floor((F.col("_x") + F.lit(n - 1)) / chunk))).alias("_c")
+    ).repartition("user_id", "_c")
+    last = F.least(F.col("_c") * chunk + (chunk - 1), F.col("_x") + F.lit(n - 1))
+    probe = chunks.select("user_id", F.explode(F.sequence(F.col("_c") * chunk, last)).alias("idx"))
     fallback = (
         probe.join(catalogue, on="idx")
         .join(excluded, on=["user_id", "item_id"], how="left_anti")

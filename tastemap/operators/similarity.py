@@ -17,8 +17,10 @@ reviewer touches). A grouped Arrow kernel sums the tile's contributions into
 dense ``block_items x block_items`` accumulators and emits only the non-zero
 cells. So no task ever holds more than one tile's slice of ratings plus
 bounded accumulators, however hot a reviewer or a product is, and the rows
-that leave the kernel are already summed over the tile's reviewers. Salted
-partial tiles are then summed per pair by an ordinary aggregation.
+that leave the kernel are already summed over the tile's reviewers. A reviewer
+too heavy for one tile is cut into parts whose pairs meet in a grid of
+groups (see :func:`co_rating_stats`). Partial tiles are then summed per pair
+by an ordinary aggregation.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ from tastemap.session import cut_lineage
 
 BLOCK_ITEMS = 1024
 ROWS_PER_TILE = 2_000_000
+# A reviewer with more ratings than this is split over several tile groups.
+HOT_USER_ROWS = 50_000
 # Pairs formed at once inside a tile, to bound the kernel's working memory.
 PAIRS_PER_CHUNK = 4_000_000
 
@@ -58,13 +62,13 @@ def _tile_kernel(block_items: int):
         lo = int(pdf["lo"].iat[0])
         hi = int(pdf["hi"].iat[0])
         user_code, _ = pd.factorize(pdf["user_id"], sort=False)
-        blk = pdf["blk"].to_numpy()
         loc = pdf["loc"].to_numpy().astype(np.int64)
         val = pdf["v"].to_numpy().astype(np.float64)
         ids = pdf["item_id"].to_numpy()
 
-        left = blk == lo
-        right = blk == hi
+        role = pdf["role"].to_numpy()
+        left = role == "L"
+        right = role == "R"
         ids_lo = np.empty(size, dtype=object)
         ids_lo[loc[left]] = ids[left]
         ids_hi = np.empty(size, dtype=object)
@@ -115,9 +119,19 @@ def co_rating_stats(
     values: DataFrame,
     block_items: int = BLOCK_ITEMS,
     rows_per_tile: int = ROWS_PER_TILE,
+    hot_user_rows: int = HOT_USER_ROWS,
 ) -> DataFrame:
     """Statistics of every ordered pair of different items with a common
-    rater, from ``user_id, item_id, v`` (one row per user and item)."""
+    rater, from ``user_id, item_id, v`` (one row per user and item).
+
+    Each rating goes to a tile (lo, hi) for every block its reviewer touches,
+    as a left row (its block is lo) and/or a right row (its block is hi).
+    A reviewer with more than ``hot_user_rows`` ratings is cut into s parts
+    by item hash: a left row in part p is sent to groups (p, 0..s-1) and a
+    right row in part q to groups (0..s-1, q), so every pair of the
+    reviewer's items meets in exactly one of s x s groups and no group holds
+    more than a slice of a hot reviewer.
+    """
     items = key_rank(values.select("item_id").distinct(), "item_id", pos_col="idx")
     coded = values.join(items, on="item_id").select(
         "user_id",
@@ -130,29 +144,42 @@ def co_rating_stats(
     block_rows = coded.groupBy("blk").count().agg(F.max("count")).first()[0] or 0
     salts = max(1, math.ceil(2 * block_rows / rows_per_tile))
 
-    user_blocks = coded.groupBy("user_id").agg(F.collect_set("blk").alias("_blks"))
+    per_user = coded.groupBy("user_id").agg(F.collect_set("blk").alias("_blks"), F.count(F.lit(1)).alias("_n"))
+    parts = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(hot_user_rows))).cast("int")
+    spread = (
+        coded.join(per_user, on="user_id")
+        .select("user_id", "item_id", "blk", "loc", "v", parts.alias("_s"), F.explode("_blks").alias("_other"))
+        .withColumn("lo", F.least("blk", "_other"))
+        .withColumn("hi", F.greatest("blk", "_other"))
+    )
+    roles = F.filter(
+        F.array(F.when(F.col("blk") == F.col("lo"), F.lit("L")), F.when(F.col("blk") == F.col("hi"), F.lit("R"))),
+        lambda r: r.isNotNull(),
+    )
+    mine = F.pmod(F.xxhash64("item_id"), F.col("_s")).cast("int")
     fanned = (
-        coded.join(user_blocks, on="user_id")
-        .select("*", F.explode("_blks").alias("_other"))
+        spread.select("*", F.explode(roles).alias("role"), mine.alias("_mine"))
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_k"))
         .select(
             "user_id",
             "item_id",
-            "blk",
             "loc",
             "v",
-            F.least("blk", "_other").alias("lo"),
-            F.greatest("blk", "_other").alias("hi"),
+            "role",
+            "lo",
+            "hi",
             F.pmod(F.xxhash64("user_id"), F.lit(salts)).cast("int").alias("salt"),
+            F.when(F.col("role") == "L", F.col("_mine")).otherwise(F.col("_k")).alias("p"),
+            F.when(F.col("role") == "L", F.col("_k")).otherwise(F.col("_mine")).alias("q"),
         )
     )
-    tiles = fanned.groupBy("lo", "hi", "salt").applyInPandas(_tile_kernel(block_items), STATS_SCHEMA)
-    if salts > 1:
-        tiles = tiles.groupBy("item_id", "neighbor_id").agg(
-            F.sum("dot").alias("dot"),
-            F.sum("sq_item").alias("sq_item"),
-            F.sum("sq_neighbor").alias("sq_neighbor"),
-            F.sum("n_common").alias("n_common"),
-        )
+    tiles = fanned.groupBy("lo", "hi", "salt", "p", "q").applyInPandas(_tile_kernel(block_items), STATS_SCHEMA)
+    tiles = tiles.groupBy("item_id", "neighbor_id").agg(
+        F.sum("dot").alias("dot"),
+        F.sum("sq_item").alias("sq_item"),
+        F.sum("sq_neighbor").alias("sq_neighbor"),
+        F.sum("n_common").alias("n_common"),
+    )
     mirrored = tiles.select(
         F.col("neighbor_id").alias("item_id"),
         F.col("item_id").alias("neighbor_id"),

@@ -22,7 +22,7 @@ def small(spark):
     return spark.createDataFrame(SMALL, "user_id string, item_id string, rating double, ts long")
 
 
-@pytest.mark.parametrize("tiling", [dict(), dict(block_items=2, rows_per_tile=4)])
+@pytest.mark.parametrize("tiling", [dict(), dict(block_items=2, rows_per_tile=4), dict(block_items=2, hot_user_rows=2), dict(hot_user_rows=1)])
 def test_cosines_on_small_table(spark, small, tiling):
     k1 = {(r.item_id, r.neighbor_id): r.sim for r in similarity.item_cosine(small, **tiling).collect()}
     k7 = {(r.item_id, r.neighbor_id): r.sim for r in similarity.item_cosine_corated(small, **tiling).collect()}
@@ -119,3 +119,15 @@ def test_approx_neighbors_meet_error_bounds(spark, sf001, params, threshold):
 ])
 def test_odd_rows_match_reference(spark, odd, name, fn):
     assert assert_same(fn(spark, odd, **P), odd, name, **P) > 0
+
+
+def test_hot_reviewer_split_matches_reference(spark, sf001):
+    from tastemap.plans.cleaning_jobs import clean
+    ratings = clean(spark, sf001, 5, 5)
+    df = similarity.item_cosine(ratings, block_items=256, hot_user_rows=10)
+    assert assert_same(df, sf001, "item_cosine", **P) > 0
+
+
+def test_basic_recommend_with_small_probe_chunks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(knn, "PROBE_CHUNK", 3)
+    assert assert_same(kj.knn_basic_recommend_job(spark, sf001, **P), sf001, "knn_basic_recommend", **P) > 0
