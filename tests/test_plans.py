@@ -39,3 +39,19 @@ def test_landed_scan_reads_only_needed_columns(spark, sf001):
 def test_dedupe_shuffles_landed_lines_once(spark, sf001):
     plan = _plan(cj.dedupe_ratings_job(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def _neighbors(spark, folder, **params):
+    from tastemap.operators import knn
+    from tastemap.plans.cleaning_jobs import clean
+    return knn.train_item_knn(clean(spark, folder, params["min_user"], params["min_item"]), 20).neighbors
+
+
+@pytest.mark.parametrize("fn,params", [
+    (cj.most_active_job, P),
+    (_neighbors, P),
+    (kj.knn_recommend_job, P),
+])
+def test_top_k_limits_rows_before_the_shuffle(spark, sf001, fn, params):
+    plan = _plan(fn(spark, sf001, **params))
+    assert "WindowGroupLimit" in plan
