@@ -72,12 +72,12 @@ def dedupe_ratings(valid_lines: DataFrame) -> DataFrame:
     """One row per (user_id, item_id): mean rating and latest non-null time.
 
     Input may still hold copies of a line: when the line key is present,
-    copies count once. Both levels run after a single shuffle on the pair.
+    copies count once. Input from :func:`valid_lines` is already partitioned
+    on the pair, so both levels run without another exchange.
     """
     if not _has_line_key(valid_lines):
         return valid_lines.groupBy(*PAIR_KEY).agg(F.avg("rating").alias("rating"), F.max("ts").alias("ts"))
-    by_pair = valid_lines.repartition(*PAIR_KEY)
-    one_per_line = by_pair.groupBy(*PAIR_KEY, *LINE_KEY).agg(
+    one_per_line = valid_lines.groupBy(*PAIR_KEY, *LINE_KEY).agg(
         F.first("rating").alias("rating"), F.first("ts").alias("ts")
     )
     return one_per_line.groupBy(*PAIR_KEY).agg(F.avg("rating").alias("rating"), F.max("ts").alias("ts"))
@@ -93,8 +93,7 @@ def dedupe_with_star_bins(valid_lines: DataFrame) -> DataFrame:
     """
     from tastemap.operators.profiling import star_bin
 
-    by_pair = valid_lines.repartition(*PAIR_KEY)
-    one_per_line = by_pair.groupBy(*PAIR_KEY, *LINE_KEY).agg(
+    one_per_line = valid_lines.groupBy(*PAIR_KEY, *LINE_KEY).agg(
         F.first("rating").alias("rating"), F.first("ts").alias("ts")
     )
     bins = [F.count(F.when(star_bin("rating") == b, 1)).alias(f"n_bin{b}") for b in range(1, 6)]
@@ -159,8 +158,15 @@ def kcore_ratings(ratings: DataFrame, min_user: int = 50, min_item: int = 110, m
 
 
 def valid_lines(raw: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
-    """Parsed lines of the landed table, copies of a line not yet collapsed."""
-    return coerce_ratings(drop_incomplete(read_ratings(raw, tokens, keep_copies=True)))
+    """Parsed lines of the landed table, copies of a line not yet collapsed.
+
+    Lines are hash-partitioned on (user_id, item_id) before the numbers are
+    parsed: parsing then runs spread over all shuffle partitions, whatever
+    the layout of the landed files, and the deduplication that follows needs
+    no further exchange.
+    """
+    complete = drop_incomplete(read_ratings(raw, tokens, keep_copies=True))
+    return coerce_ratings(complete.repartition(*PAIR_KEY))
 
 
 def clean_ratings(
