@@ -105,7 +105,7 @@ def filter_active_users(ratings: DataFrame, min_user: int = 50) -> DataFrame:
     if min_user <= 1:
         return ratings
     active = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_user)
-    return ratings.join(active.select("user_id"), on="user_id", how="inner")
+    return ratings.join(active.select("user_id"), on="user_id", how="inner").select(*ratings.columns)
 
 
 def filter_popular_items(ratings: DataFrame, min_item: int = 110) -> DataFrame:
@@ -117,7 +117,7 @@ def filter_popular_items(ratings: DataFrame, min_item: int = 110) -> DataFrame:
     if min_item <= 1:
         return ratings
     popular = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_item)
-    return ratings.join(popular.select("item_id"), on="item_id", how="inner")
+    return ratings.join(popular.select("item_id"), on="item_id", how="inner").select(*ratings.columns)
 
 
 def sample_ratings(ratings: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
