@@ -69,3 +69,13 @@ def test_init_factors_statistics(spark, sf001):
 ])
 def test_odd_rows_match_reference(spark, odd, name, fn, params):
     assert assert_same(fn(spark, odd, **params), odd, name, digits=5, **params) > 0
+
+
+def test_loaded_model_folder_scores_like_the_tables(spark, sf001, tmp_path):
+    from tastemap.sources.tables import read_table
+    models, users, items = fj.saved_models(spark, sf001)
+    path = fm.save_models(models, users, items, str(tmp_path / "models"))
+    requests = read_table(spark, sf001, "score_requests")
+    before = sorted(map(tuple, fm.score_pairs(requests, models, users, items).collect()), key=str)
+    after = sorted(map(tuple, fm.score_pairs(requests, *fm.load_models(spark, path)).collect()), key=str)
+    assert before == after and len(before) == 2 * requests.count()
