@@ -101,14 +101,17 @@ def _tile_kernel(block_items: int):
             sqb += np.bincount(flat, weights=vb * vb, minlength=cells)
             cnt += np.bincount(flat, minlength=cells)
         nz = np.nonzero(cnt)[0]
+        first = ids_lo[nz // size]
+        second = ids_hi[nz % size]
+        # Both orientations of every pair, so no second pass mirrors them.
         return pd.DataFrame(
             {
-                "item_id": ids_lo[nz // size],
-                "neighbor_id": ids_hi[nz % size],
-                "dot": dot[nz],
-                "sq_item": sqa[nz],
-                "sq_neighbor": sqb[nz],
-                "n_common": cnt[nz],
+                "item_id": np.concatenate([first, second]),
+                "neighbor_id": np.concatenate([second, first]),
+                "dot": np.concatenate([dot[nz], dot[nz]]),
+                "sq_item": np.concatenate([sqa[nz], sqb[nz]]),
+                "sq_neighbor": np.concatenate([sqb[nz], sqa[nz]]),
+                "n_common": np.concatenate([cnt[nz], cnt[nz]]),
             }
         )
 
@@ -174,21 +177,12 @@ def co_rating_stats(
         )
     )
     tiles = fanned.groupBy("lo", "hi", "salt", "p", "q").applyInPandas(_tile_kernel(block_items), STATS_SCHEMA)
-    tiles = tiles.groupBy("item_id", "neighbor_id").agg(
+    return tiles.groupBy("item_id", "neighbor_id").agg(
         F.sum("dot").alias("dot"),
         F.sum("sq_item").alias("sq_item"),
         F.sum("sq_neighbor").alias("sq_neighbor"),
         F.sum("n_common").alias("n_common"),
     )
-    mirrored = tiles.select(
-        F.col("neighbor_id").alias("item_id"),
-        F.col("item_id").alias("neighbor_id"),
-        "dot",
-        F.col("sq_neighbor").alias("sq_item"),
-        F.col("sq_item").alias("sq_neighbor"),
-        "n_common",
-    )
-    return tiles.unionByName(mirrored)
 
 
 def item_cosine(ratings: DataFrame, **tiling) -> DataFrame:
