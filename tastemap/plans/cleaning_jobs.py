@@ -21,6 +21,7 @@ DEFAULT_MIN_ITEM = 110
 
 
 def raw_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed rating lines table of ``folder``."""
     return read_table(spark, folder, "ratings_raw")
 
 
@@ -32,32 +33,38 @@ def clean(spark: SparkSession, folder: str, min_user: int = DEFAULT_MIN_USER, mi
 
 
 def read_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed lines, one row per (batch_id, line_no), four text fields with null tokens as NULL."""
     return cleaning.read_ratings(raw_ratings(spark, folder)).select(
         "batch_id", "line_no", "user_id", "item_id", "rating", "ts"
     )
 
 
 def drop_incomplete_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed lines that have a user, a product and a rating."""
     return cleaning.drop_incomplete(read_ratings_job(spark, folder))
 
 
 def coerce_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete lines with rating parsed to double and time to bigint; unparsable ratings dropped."""
     return cleaning.coerce_ratings(drop_incomplete_job(spark, folder)).select(
         "batch_id", "line_no", "user_id", "item_id", "rating", "ts"
     )
 
 
 def dedupe_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (user, product): mean rating and latest time over the pair's lines."""
     return cleaning.dedupe_ratings(cleaning.valid_lines(raw_ratings(spark, folder)))
 
 
 def filter_active_users_job(spark: SparkSession, folder: str, min_user: int = DEFAULT_MIN_USER) -> DataFrame:
+    """Deduplicated ratings of reviewers with at least ``min_user`` products."""
     return cleaning.filter_active_users(dedupe_ratings_job(spark, folder), min_user)
 
 
 def filter_popular_items_job(
     spark: SparkSession, folder: str, min_user: int = DEFAULT_MIN_USER, min_item: int = DEFAULT_MIN_ITEM
 ) -> DataFrame:
+    """Ratings of active reviewers for products with at least ``min_item`` of them."""
     return cleaning.filter_popular_items(filter_active_users_job(spark, folder, min_user), min_item)
 
 
@@ -69,12 +76,14 @@ def sample_ratings_job(
     min_user: int = DEFAULT_MIN_USER,
     min_item: int = DEFAULT_MIN_ITEM,
 ) -> DataFrame:
+    """An exact-size seeded sample of the filtered ratings."""
     return cleaning.sample_ratings(filter_popular_items_job(spark, folder, min_user, min_item), fraction, seed)
 
 
 def kcore_ratings_job(
     spark: SparkSession, folder: str, min_user: int = DEFAULT_MIN_USER, min_item: int = DEFAULT_MIN_ITEM
 ) -> DataFrame:
+    """The largest subset where every reviewer and product meets its minimum count."""
     return cleaning.kcore_ratings(dedupe_ratings_job(spark, folder), min_user, min_item)
 
 
@@ -144,40 +153,49 @@ def export_clean_ratings_job(
 
 
 def to_stars_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed line ratings with whole stars (half to even, clamped to 1..5)."""
     return coerce_ratings_job(spark, folder).select("batch_id", "line_no", "rating", to_stars("rating").alias("stars"))
 
 
 def rating_histogram_job(
     spark: SparkSession, folder: str, min_user: int = DEFAULT_MIN_USER, min_item: int = DEFAULT_MIN_ITEM
 ) -> DataFrame:
+    """Star-bin counts of the parsed lines (before) and of the clean ratings (after)."""
     raw = raw_ratings(spark, folder)
     before = cleaning.coerce_ratings(cleaning.drop_incomplete(cleaning.read_ratings(raw)))
     return profiling.rating_histogram(before, cleaning.clean_ratings(raw, min_user, min_item))
 
 
 def dataset_summary_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Rows, columns, distinct reviewers and distinct products of the clean ratings."""
     return profiling.dataset_summary(clean(spark, folder, min_user, min_item))
 
 
 def approx_dataset_summary_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Exact rows with sketched distinct reviewer and product counts."""
     return profiling.approx_dataset_summary(clean(spark, folder, min_user, min_item))
 
 
 def preview_ratings_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """The first ten clean ratings in (user, product) order."""
     return profiling.preview_ratings(clean(spark, folder, min_user, min_item))
 
 
 def activity_counts_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Clean ratings per reviewer and per product."""
     return profiling.activity_counts(clean(spark, folder, min_user, min_item))
 
 
 def activity_stats_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Distribution of ratings per reviewer and per product (exact quartiles)."""
     return profiling.activity_stats(clean(spark, folder, min_user, min_item))
 
 
 def approx_activity_stats_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Quartiles of ratings per reviewer and per product from a quantile sketch."""
     return profiling.approx_activity_stats(clean(spark, folder, min_user, min_item))
 
 
 def most_active_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """The five most active reviewers and the five most rated products."""
     return profiling.most_active(clean(spark, folder, min_user, min_item))

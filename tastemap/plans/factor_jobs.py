@@ -24,23 +24,27 @@ def saved_models(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
 
 
 def mf_predict_job(spark, folder) -> DataFrame:
+    """Scores of the requested pairs under every saved plain model."""
     models, users, items = saved_models(spark, folder)
     scored = fm.score_pairs(read_table(spark, folder, "score_requests"), models, users, items, kinds=("plain",))
     return scored.select("request_id", "model_id", "user_id", "item_id", "score", "stars")
 
 
 def mf_bias_predict_job(spark, folder) -> DataFrame:
+    """Scores of the requested pairs under every saved model, by its kind."""
     models, users, items = saved_models(spark, folder)
     return fm.score_pairs(read_table(spark, folder, "score_requests"), models, users, items)
 
 
 def mf_recommend_job(spark, folder, n=10, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Top-10 unrated products per audience reviewer under each saved model."""
     models, users, items = saved_models(spark, folder)
     seen = clean(spark, folder, min_user, min_item).select("user_id", "item_id")
     return fm.recommend(models, users, items, read_table(spark, folder, "audience"), seen, n)
 
 
 def mf_recommend_including_seen_job(spark, folder, n=10) -> DataFrame:
+    """Top-10 products per audience reviewer under each saved model, rated ones included."""
     models, users, items = saved_models(spark, folder)
     return fm.recommend(models, users, items, read_table(spark, folder, "audience"), None, n)
 
@@ -53,6 +57,7 @@ def save_load_mf_model_job(spark: SparkSession, folder: str, output: str | None
 
 
 def mf_init_job(spark, folder, k=20, seed=0, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Seeded initial factors, zero biases and the mean rating of the clean ratings."""
     return fm.init_factors(clean(spark, folder, min_user, min_item), k, seed)
 
 
@@ -68,6 +73,7 @@ def global_fold_split(spark, folder, min_user, min_item, test_fold=0, n_folds=5,
 
 
 def saved_model_lists(spark, folder, train, test, n=10) -> DataFrame:
+    """Top-n lists of every saved model for the test reviewers, leaving out their training products."""
     models, users, items = saved_models(spark, folder)
     audience = test.select("user_id").distinct()
     return fm.recommend(models, users, items, audience, train.select("user_id", "item_id"), n)
@@ -123,6 +129,7 @@ def rmse_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM
 
 
 def metric_summary_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Mean and population deviation of the saved models' per-reviewer metrics."""
     per = saved_model_user_metrics(spark, folder, min_user, min_item)
     return metrics.summarise(metrics.long_metrics(per, ["model_id", "user_id"]), ["model_id", "metric"])
 

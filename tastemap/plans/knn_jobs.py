@@ -16,42 +16,52 @@ from tastemap.sources.tables import read_table
 
 
 def encode_ids_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Dense codes of reviewers and products in id order."""
     return encoding.encode_ids(clean(spark, folder, min_user, min_item))
 
 
 def item_vectors_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Each product's raters, ratings, rater count and norm."""
     return encoding.item_vectors(clean(spark, folder, min_user, min_item))
 
 
 def user_item_sets_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Each reviewer's sorted product set, its size and the catalogue size."""
     return encoding.user_item_sets(clean(spark, folder, min_user, min_item))
 
 
 def unseen_items_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """For each audience reviewer, every catalogue product they have not rated."""
     return encoding.unseen_items(clean(spark, folder, min_user, min_item), read_table(spark, folder, "audience"))
 
 
 def split_leave_one_out_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Clean ratings marked train/test, holding out each reviewer's greatest product id."""
     return splits.split_leave_one_out(clean(spark, folder, min_user, min_item))
 
 
 def split_leave_last_by_time_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Clean ratings marked train/test, holding out each reviewer's latest rating."""
     return splits.split_leave_last_by_time(clean(spark, folder, min_user, min_item))
 
 
 def split_user_kfold_job(spark, folder, n=5, seed=42, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Clean ratings with a seeded per-reviewer fold number."""
     return splits.split_user_kfold(clean(spark, folder, min_user, min_item), n, seed)
 
 
 def split_global_kfold_job(spark, folder, n=5, seed=42, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Clean ratings with a seeded global fold number."""
     return splits.split_global_kfold(clean(spark, folder, min_user, min_item), n, seed)
 
 
 def item_cosine_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """All-raters cosine of every two products with a common reviewer."""
     return similarity.item_cosine(clean(spark, folder, min_user, min_item))
 
 
 def item_cosine_corated_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Co-rated cosine of every two products with a common reviewer."""
     return similarity.item_cosine_corated(clean(spark, folder, min_user, min_item))
 
 
@@ -86,10 +96,12 @@ def _model(spark, folder, k, min_user, min_item) -> knn.ItemKnnModel:
 
 
 def knn_predict_job(spark, folder, k=20, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Neighbour-based star guesses for the requested pairs."""
     return knn.knn_predict(_model(spark, folder, k, min_user, min_item), read_table(spark, folder, "score_requests"))
 
 
 def knn_predict_full_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Star guesses from similarity to all the reviewer's rated products."""
     ratings = clean(spark, folder, min_user, min_item)
     return knn.knn_predict_full(ratings, similarity.item_cosine(ratings), read_table(spark, folder, "score_requests"))
 
@@ -99,25 +111,30 @@ def _audience(spark, folder) -> DataFrame:
 
 
 def knn_recommend_job(spark, folder, k=20, n=10, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Top-10 unseen products per audience reviewer by neighbour score."""
     return knn.knn_recommend(_model(spark, folder, k, min_user, min_item), _audience(spark, folder), n)
 
 
 def knn_recommend_by_stars_job(spark, folder, k=20, n=10, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Top-10 unseen products per audience reviewer by whole stars, ties in model item order."""
     return knn.knn_recommend(_model(spark, folder, k, min_user, min_item), _audience(spark, folder), n, rank_by="stars")
 
 
 def knn_recommend_full_job(spark, folder, n=10, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Top-10 unseen products per audience reviewer scored from all rated products."""
     ratings = clean(spark, folder, min_user, min_item)
     return knn.knn_recommend_full(ratings, similarity.item_cosine(ratings), _audience(spark, folder), n)
 
 
 def knn_basic_predict_job(spark, folder, k=20, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Baseline neighbour guesses (k most similar rated products, mean fallback)."""
     ratings = clean(spark, folder, min_user, min_item)
     corated = similarity.item_cosine_corated(ratings)
     return knn.knn_basic_predict(ratings, corated, read_table(spark, folder, "score_requests"), k)
 
 
 def knn_basic_recommend_job(spark, folder, k=20, n=10, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
+    """Top-10 unseen products per audience reviewer by the baseline guess."""
     ratings = clean(spark, folder, min_user, min_item)
     corated = similarity.item_cosine_corated(ratings)
     return knn.knn_basic_recommend(ratings, corated, _audience(spark, folder), k, n)

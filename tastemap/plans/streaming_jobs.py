@@ -28,16 +28,19 @@ def _paths(spark, name, state):
 
 
 def stream_clean_ratings_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Deduplicated ratings maintained from the landed lines read as a stream."""
     table, ckpt = _paths(spark, "stream_clean_ratings", state)
     return ingest.stream_clean_ratings(spark, _source(folder), table, ckpt)
 
 
 def stream_item_popularity_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Running distinct raters, valid lines and latest arrival per product, from the stream."""
     table, ckpt = _paths(spark, "stream_item_popularity", state)
     return ingest.stream_item_popularity(spark, _source(folder), table, ckpt)
 
 
 def stream_rating_histogram_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Running star histogram of the valid landed lines, from the stream."""
     table, ckpt = _paths(spark, "stream_rating_histogram", state)
     return ingest.stream_rating_histogram(spark, _source(folder), table, ckpt)
 
