@@ -132,11 +132,11 @@ def quality_scores(model: QualityModel, column: pa.Array, features: SubwordFeatu
     return 1 / (1 + np.exp(-out))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``score`` (0 to 1, higher is better); every row stays.
+def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", into: str = "score") -> DataFrame:
+    """``docs`` with the column ``into``, a score from 0 to 1, higher is better; every row stays.
 
     Null and empty texts get the score of the bias. Existing columns stay,
-    but one named ``score`` is replaced.
+    but one with that name is replaced.
     """
     features = []
 
@@ -145,7 +145,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
             features.append(SubwordFeatures())
         return [pa.array(quality_scores(model, batch.column(text), features[0]))]
 
-    return add_columns(docs, "score double", compute)
+    return add_columns(docs, f"`{into}` double", compute)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, may_learn, per_class: int = 1500) -> QualityModel:

@@ -140,12 +140,12 @@ def toxicity_scores(model: ToxicityModel, column: pa.Array, features: SentenceFe
     return out, spans
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``score`` (0 to 1) and ``offending``, the toxic sentences; every row stays.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score", spans: str = "offending") -> DataFrame:
+    """``docs`` with a score from 0 to 1 and the toxic sentences, in the columns ``into`` and ``spans``; every row stays.
 
-    Each entry of ``offending`` has the sentence's byte range in the UTF-8 text
+    Each entry of ``spans`` has the sentence's byte range in the UTF-8 text
     and its own score. Null and empty texts have score 0 and no such sentence.
-    Existing columns stay, but ones named ``score`` or ``offending`` are replaced.
+    Existing columns stay, but ones with those names are replaced.
     """
     features = []
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
@@ -153,10 +153,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         if not features:
             features.append(SentenceFeatures())
-        scores, spans = toxicity_scores(model, batch.column(text), features[0])
-        return [pa.array(scores), pa.array(spans, span)]
+        scores, found = toxicity_scores(model, batch.column(text), features[0])
+        return [pa.array(scores), pa.array(found, span)]
 
-    return add_columns(docs, "score double, offending array<struct<start: bigint, end: bigint, score: double>>", compute)
+    return add_columns(docs, f"`{into}` double, `{spans}` array<struct<start: bigint, end: bigint, score: double>>", compute)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, may_learn, per_class: int = 2000) -> ToxicityModel:
