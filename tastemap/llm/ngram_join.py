@@ -2,12 +2,14 @@
 
 Two texts whose n-gram sets have a Jaccard similarity of at least 0.8 share a
 token in the first fifth of their sets, whatever global order the tokens are
-put in. The join uses several such orders, each with common tokens last. Texts
-that share no prefix token under the first order, not even through others, are
-never looked at again. The rest is compared in bounded tiles, where a pair
-must also share prefix tokens under two more orders before its sets are
-compared. Only links that join two groups matter, so pairs already known to be
-connected are skipped and no list of pairs is ever built.
+put in. The join uses several such orders, each with common tokens last.
+First, tokens found in one text only lead the order: a text with more than a
+fifth of them has a prefix that nobody shares, and is done. Texts left over that
+share a prefix token under a second order, perhaps through others, form groups.
+Groups are compared in bounded tiles, where a pair must also share prefix
+tokens under two more orders before its sets are compared. Only links that join
+two groups matter, so pairs already known to be connected are skipped and no
+list of pairs is ever built.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from tastemap.llm.components import components, forest
 from tastemap.session import cut_lineage
 
 WIDTH = 5
-HELD = 1 << 22  # tokens a task holds before it passes them on
+HELD = 1 << 21  # tokens a task holds before it passes them on
 COMMON = 1 << 20  # most tokens that are told to be common; more would only save work, not change results
 TILE_TOKENS, TILE_TEXTS = 1 << 21, 1 << 13
 STEP = np.uint64(0x9FB21C651E98DF25)
@@ -100,6 +102,73 @@ def _describe(docs: DataFrame, text: str) -> DataFrame:
     return docs.select("doc_id", text).mapInArrow(run, "doc_id bigint, node bigint, n bigint")
 
 
+def _shared_tokens(docs: DataFrame, text: str, buckets: int) -> DataFrame:
+    """``node`` and ``shared``: parts of the number of its tokens that other texts have too.
+
+    Tokens are compared by 32 bits within a bucket, and exact copies count as
+    other texts; both can only make the number too large. A token that a task
+    sees twice is settled there and sent on once, so a token of a third of all
+    texts costs one entry per task.
+    """
+    names = ["bucket", "token", "node", "run", "known", "count"]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, seen, sets, nodes, size = ByteHasher(), set(), [], [], 0
+
+        def packed() -> pa.RecordBatch:
+            flat, sizes = np.concatenate(sets), np.array(list(map(len, sets)))
+            owner = np.repeat(np.arange(len(sets)), sizes)
+            order = np.argsort(flat)
+            fresh = np.ones(len(flat) + 1, bool)
+            fresh[1:-1] = flat[order][1:] != flat[order][:-1]
+            alone = np.zeros(len(flat), bool)
+            alone[order] = fresh[:-1] & fresh[1:]
+            known, ids = np.bincount(owner[~alone], minlength=len(sets)), np.array(nodes, np.int64)
+            repeated = flat[order][fresh[:-1] & ~fresh[1:]]
+            token = np.concatenate([flat[alone], repeated, repeated])  # twice: seen by two texts at least
+            owner = np.concatenate([owner[alone], np.full(2 * len(repeated), len(sets))])
+            bucket = ((token >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+            by = np.lexsort((owner, bucket))
+            at = np.searchsorted(bucket[by], np.arange(buckets + 1).astype(np.uint64))
+            columns: list[list[bytes]] = [[], [], [], [], []]
+            token, owner, named = token.astype(np.uint32)[by], owner[by], np.append(ids, 0)
+            for k, (i, j) in enumerate(zip(at[:-1], at[1:], strict=True)):
+                who, run = np.unique(owner[i:j], return_counts=True)
+                mine = np.flatnonzero(known)[k::buckets]
+                values = (token[i:j], named[who], run.astype(np.uint32), ids[mine], known[mine].astype(np.uint32))
+                for column, value in zip(columns, values, strict=True):
+                    column.append(value.tobytes())
+            return pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int64()), *(pa.array(c, pa.binary()) for c in columns)], names=names)
+
+        for batch in batches:
+            for _, grams in shingle_sets(batch.column(text), hasher):
+                if len(grams) and (node := int(set_id(grams))) not in seen:
+                    seen.add(node)
+                    sets.append(grams)
+                    nodes.append(node)
+                    size += len(grams)
+                if size > HELD:
+                    yield packed()
+                    sets, nodes, size = [], [], 0
+        if sets:
+            yield packed()
+
+    def count(table: pa.Table) -> pa.Table:
+        token, node, run, known, more = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in
+                                         zip(names[1:], (np.uint32, np.int64, np.uint32, np.int64, np.uint32), strict=True))
+        order = np.argsort(token)
+        fresh = np.ones(len(token) + 1, bool)
+        fresh[1:-1] = token[order][1:] != token[order][:-1]
+        shared = np.zeros(len(token), np.int64)
+        shared[order] = ~(fresh[:-1] & fresh[1:])
+        sums = np.concatenate([[0], np.cumsum(shared)])[np.concatenate([[0], np.cumsum(run, dtype=np.int64)])]
+        found = np.diff(sums)
+        return pa.table({"node": np.concatenate([node[found > 0], known]), "shared": np.concatenate([found[found > 0], more.astype(np.int64)])})
+
+    sent = docs.select(text).mapInArrow(send, "bucket bigint, token binary, node binary, run binary, known binary, count binary")
+    return sent.groupBy("bucket").applyInArrow(count, "node bigint, shared bigint")
+
+
 def _rarity_order(tokens: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sort keys that put tokens known to be common last, by how common they are."""
     keys = mix(tokens) >> np.uint64(8)
@@ -121,7 +190,7 @@ def _runs(tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _links_by_prefix(docs: DataFrame, text: str, common: np.ndarray, counts: np.ndarray, buckets: int) -> DataFrame:
-    """Edges that connect all texts which share a prefix token under the first order.
+    """Edges that connect all texts which share a prefix token, with common tokens last.
 
     A task sends each token once, with one of the texts that have it, and what
     it already knows to be connected as edges, so a token of a third of all
@@ -260,16 +329,19 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     n-grams is at least 0.8. Null, empty and blank texts have no n-gram and are
     linked with nothing. Other columns are not read.
     """
-    described = cut_lineage(_describe(docs, text))
-    rows = described.where("doc_id is not null")
-    common = described.where("doc_id is null").groupBy("node").agg(F.sum("n").alias("n")).where("n >= 4")
+    rows = cut_lineage(_describe(docs, text).where("doc_id is not null"))
+    total = int(rows.agg(F.sum("n")).first()[0] or 0)
+    shared = _shared_tokens(docs, text, 8 + total // HELD).groupBy("node").agg(F.sum("shared").alias("shared"))
+    nodes = cut_lineage(rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")))
+    able = nodes.join(shared, "node").where("5 * shared >= 4 * n").select("doc_id")
+    docs = cut_lineage(docs.select("doc_id", text).join(able, "doc_id"))
+
+    common = _describe(docs, text).where("doc_id is null").groupBy("node").agg(F.sum("n").alias("n"))
     common = common.orderBy(F.desc("n"), "node").limit(COMMON).toPandas()
     order = np.argsort(common["node"].to_numpy(np.int64).view(np.uint64))
     tokens = common["node"].to_numpy(np.int64).view(np.uint64)[order]
     counts = np.minimum(255, 8 * np.log2(np.maximum(1, common["n"].to_numpy(np.float64)[order]))).astype(np.uint64)
-    total = int(rows.agg(F.sum("n")).first()[0] or 0)
-    candidates = components(_links_by_prefix(docs, text, tokens, counts, 8 + total // 5 // (HELD // 4)))
-    nodes = cut_lineage(rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")))
+    candidates = components(_links_by_prefix(docs, text, tokens, counts, 8 + total // 20 // HELD))
     members = candidates.unionByName(candidates.select(F.col("root").alias("node"), "root").distinct())
     linked = components(_verified(docs, nodes.join(members, "node"), text))
     named = nodes.join(linked, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
