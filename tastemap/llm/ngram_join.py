@@ -103,7 +103,7 @@ def _describe(docs: DataFrame, text: str) -> DataFrame:
 
 
 def _shared_tokens(docs: DataFrame, text: str, buckets: int) -> DataFrame:
-    """``node`` and ``shared``: parts of the number of its tokens that other texts have too.
+    """``node`` and ``shared``, the number of its tokens that other texts have too; not for texts without any.
 
     Tokens are compared by 32 bits within a bucket, and exact copies count as
     other texts; both can only make the number too large. A token that a task
@@ -163,10 +163,21 @@ def _shared_tokens(docs: DataFrame, text: str, buckets: int) -> DataFrame:
         shared[order] = ~(fresh[:-1] & fresh[1:])
         sums = np.concatenate([[0], np.cumsum(shared)])[np.concatenate([[0], np.cumsum(run, dtype=np.int64)])]
         found = np.diff(sums)
-        return pa.table({"node": np.concatenate([node[found > 0], known]), "shared": np.concatenate([found[found > 0], more.astype(np.int64)])})
+        node, found = np.concatenate([node[found > 0], known]), np.concatenate([found[found > 0], more.astype(np.int64)])
+        part = node.view(np.uint64) % np.uint64(buckets)
+        by = np.argsort(part, kind="stable")
+        cut = np.searchsorted(part[by], np.arange(1, buckets).astype(np.uint64))
+        return pa.table({"part": pa.array(range(buckets), pa.int64()), "node": pa.array([x.tobytes() for x in np.split(node[by], cut)], pa.binary()),
+                         "found": pa.array([x.astype(np.uint32).tobytes() for x in np.split(found[by], cut)], pa.binary())})
+
+    def total(table: pa.Table) -> pa.Table:
+        node, at = np.unique(np.frombuffer(b"".join(table["node"].to_pylist()), np.int64), return_inverse=True)
+        found = np.frombuffer(b"".join(table["found"].to_pylist()), np.uint32)
+        return pa.table({"node": node, "shared": np.bincount(at, found, len(node)).astype(np.int64)})
 
     sent = docs.select(text).mapInArrow(send, "bucket bigint, token binary, node binary, run binary, known binary, count binary")
-    return sent.groupBy("bucket").applyInArrow(count, "node bigint, shared bigint")
+    counted = sent.groupBy("bucket").applyInArrow(count, "part bigint, node binary, found binary")
+    return counted.groupBy("part").applyInArrow(total, "node bigint, shared bigint")
 
 
 def _rarity_order(tokens: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -331,7 +342,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     rows = cut_lineage(_describe(docs, text).where("doc_id is not null"))
     total = int(rows.agg(F.sum("n")).first()[0] or 0)
-    shared = _shared_tokens(docs, text, 8 + total // HELD).groupBy("node").agg(F.sum("shared").alias("shared"))
+    shared = _shared_tokens(docs, text, 8 + total // HELD)
     nodes = cut_lineage(rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")))
     able = nodes.join(shared, "node").where("5 * shared >= 4 * n").select("doc_id")
     docs = cut_lineage(docs.select("doc_id", text).join(able, "doc_id"))

@@ -68,21 +68,24 @@ def train_toxicity(texts: list[str], y: np.ndarray, steps: int = 3000, rate: flo
     weight = np.zeros(1 << BITS, np.float32)
     if len(set(y.tolist())) < 2:
         return ToxicityModel(weight, 4.0 if len(y) and y[0] else -6.0)
-    features, rows = SentenceFeatures(), []
-    for text in texts:
+    features = SentenceFeatures()
+
+    def row(text: str) -> tuple[np.ndarray, np.ndarray, int]:
+        """The features of a text, the sentence of each, and the number of sentences."""
         data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
         edges = features.sentences(data, np.array([0]))
         keys = [ids.astype(np.int64) + (np.repeat(np.arange(len(edges) - 1), np.diff(first)) << BITS)
                 for ids, first in features.parts(data, edges)]
         keys = np.unique(np.concatenate(keys)) if len(data) else np.zeros(0, np.int64)
-        rows.append(((keys & ((1 << BITS) - 1)).astype(np.int32), (keys >> BITS).astype(np.int32)))
+        return (keys & ((1 << BITS) - 1)).astype(np.int32), (keys >> BITS).astype(np.int32), len(edges) - 1
+
     share, spread, bad = y.mean(), np.zeros(1 << BITS), np.zeros(1 << BITS)
-    for (ids, _), toxic in zip(rows, y, strict=True):
-        ids = np.unique(ids)
+    for text, toxic in zip(texts, y, strict=True):
+        ids = np.unique(row(text)[0])
         spread[ids] += 1
         bad[ids] += toxic
     kept = (bad >= 3) & (bad - spread * share >= surprise * np.sqrt(spread * share * (1 - share)))
-    rows = [(ids[kept[ids]], where[kept[ids]], where.max(initial=-1) + 1) for ids, where in rows]
+    rows = [(ids[kept[ids]], where[kept[ids]], count) for ids, where, count in map(row, texts)]  # read again: all features would fill the memory
     rng, bias, seen = np.random.default_rng(seed), -4.0, np.full(1 << BITS, 1e-4, np.float32)
     for _ in range(-(-steps * batch // len(rows))):
         order = rng.permutation(len(rows))
