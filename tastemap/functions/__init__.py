@@ -1,27 +1 @@
-"""Column expressions: null tokens, number parsing, stars, seeded hashes."""
-
-from tastemap.functions.columns import (
-    NULL_TOKENS,
-    dot,
-    hash_prefix_bucket,
-    ideal_dcg,
-    null_token_to_null,
-    parse_double,
-    parse_long_truncated,
-    score_stars,
-    seeded_hash,
-    to_stars,
-)
-
-__all__ = [
-    "NULL_TOKENS",
-    "dot",
-    "hash_prefix_bucket",
-    "ideal_dcg",
-    "null_token_to_null",
-    "parse_double",
-    "parse_long_truncated",
-    "score_stars",
-    "seeded_hash",
-    "to_stars",
-]
+"""Column expressions shared by the operators."""

@@ -139,7 +139,7 @@ def _round_half_even(x: float) -> int:
     return int(round(x))
 
 
-def kcore_ratings(ratings: DataFrame, min_user: int = 50, min_item: int = 110, max_rounds: int = 100) -> DataFrame:
+def kcore_ratings(ratings: DataFrame, min_user: int = 50, min_item: int = 110) -> DataFrame:
     """Largest subset in which every reviewer and product meets its minimum.
 
     Both filters repeat until a round removes nothing. Each round's result is
@@ -147,14 +147,12 @@ def kcore_ratings(ratings: DataFrame, min_user: int = 50, min_item: int = 110, m
     """
     current = cut_lineage(ratings.select(*PAIR_KEY, "rating", "ts"))
     size = current.count()
-    for _ in range(max_rounds):
-        nxt = cut_lineage(filter_popular_items(filter_active_users(current, min_user), min_item))
-        new_size = nxt.count()
-        current = nxt
-        if new_size == size:
-            break
-        size = new_size
-    return current
+    while True:
+        current = cut_lineage(filter_popular_items(filter_active_users(current, min_user), min_item))
+        left = current.count()
+        if left == size:
+            return current
+        size = left
 
 
 def valid_lines(raw: DataFrame, tokens=NULL_TOKENS) -> DataFrame:

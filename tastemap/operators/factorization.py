@@ -21,38 +21,19 @@ from pyspark.sql import types as T
 from tastemap.functions.columns import dot, score_stars
 
 KINDS = ("plain", "biased")
-# factor_models is a small catalogue of trained models; its rows are turned
-# into literals only after this bound is checked.
-MAX_MODELS = 10_000
 ITEMS_PER_BLOCK = 4096
 USERS_PER_CHUNK = 2048
 SCORE_DIGITS = 6
 
 
-def model_catalogue(models: DataFrame, kinds=KINDS, strict: bool = True) -> list:
-    """The model rows (checked small) as a list; fails on an unknown kind."""
-    n = models.count()
-    if n > MAX_MODELS:
-        raise ValueError(f"{n} models exceed the supported {MAX_MODELS}")
-    rows = models.select("model_id", "kind", "n_factors", "mu").collect()
-    bad = sorted({r.kind for r in rows if r.kind not in KINDS})
-    if strict and bad:
-        raise ValueError(f"unknown model kind(s): {bad}")
-    return [r for r in rows if r.kind in kinds]
-
-
-def _model_column(rows) -> F.Column:
-    """Literal array of (model_id, kind, mu) structs for the given models."""
-    return F.array(
-        *[
-            F.struct(
-                F.lit(r.model_id).cast("long").alias("model_id"),
-                F.lit(r.kind).alias("kind"),
-                F.lit(r.mu).cast("double").alias("mu"),
-            )
-            for r in rows
-        ]
-    )
+def models_of_kind(models: DataFrame, kinds=KINDS) -> DataFrame:
+    """``model_id``, ``kind`` and ``mu`` of the models of the given kinds.
+
+    When both kinds are wanted, a model of any other kind is an error.
+    """
+    if set(kinds) == set(KINDS) and (bad := models.where(~F.col("kind").isin(*KINDS)).select("kind").limit(1).collect()):
+        raise ValueError(f"unknown model kind: {bad[0].kind}")
+    return models.where(F.col("kind").isin(*kinds)).select(F.col("model_id").cast("long").alias("model_id"), "kind", F.col("mu").cast("double").alias("mu"))
 
 
 def _score_expr(kind: F.Column, mu: F.Column, p: F.Column, q: F.Column, bu: F.Column, bi: F.Column) -> F.Column:
@@ -65,13 +46,8 @@ def _score_expr(kind: F.Column, mu: F.Column, p: F.Column, q: F.Column, bu: F.Co
 def score_pairs(requests: DataFrame, models: DataFrame, users: DataFrame, items: DataFrame, kinds=KINDS) -> DataFrame:
     """One row per (request, model of the given kinds) with its score and
     stars; NULL when an id is NULL or has no factor row in that model."""
-    rows = model_catalogue(models, kinds)
-    if not rows:
-        schema = "request_id long, model_id long, kind string, user_id string, item_id string, score double, stars int"
-        return requests.sparkSession.createDataFrame([], schema)
-    fanned = requests.select("request_id", "user_id", "item_id", F.explode(_model_column(rows)).alias("_m")).select(
-        "request_id", "user_id", "item_id", "_m.model_id", "_m.kind", "_m.mu"
-    )
+    # The result has a row for every request and model, so their product is what is asked for.
+    fanned = requests.select("request_id", "user_id", "item_id").crossJoin(models_of_kind(models, kinds))
     uf = users.select("model_id", "user_id", F.col("factors").alias("_p"), F.col("bias").alias("_bu"))
     itf = items.select("model_id", "item_id", F.col("factors").alias("_q"), F.col("bias").alias("_bi"))
     joined = fanned.join(uf, on=["model_id", "user_id"], how="left").join(itf, on=["model_id", "item_id"], how="left")
@@ -155,13 +131,10 @@ def recommend(
     group is one matrix product with a partial top-``n``. Seen items travel
     with the user row, split per item block, so no list grows beyond a block.
     """
-    rows = model_catalogue(models, kinds)
-    meta = users.sparkSession.createDataFrame(
-        [(r.model_id, r.kind, r.mu) for r in rows], "model_id long, kind string, mu double"
-    )
+    meta = models_of_kind(models, kinds)
     wanted = audience.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    uf = users.join(wanted, on="user_id").join(F.broadcast(meta), on="model_id")
-    itf = items.join(F.broadcast(meta.select("model_id")), on="model_id")
+    uf = users.join(wanted, on="user_id").join(meta, on="model_id")
+    itf = items.join(meta.select("model_id"), on="model_id")
 
     n_items = itf.groupBy("model_id").count().agg(F.max("count")).first()[0] or 0
     n_users = uf.count()

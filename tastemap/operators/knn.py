@@ -246,7 +246,8 @@ def _basic_scores(ratings: DataFrame, corated: DataFrame, pairs: DataFrame, k: i
 
 def knn_basic_predict(ratings: DataFrame, corated: DataFrame, requests: DataFrame, k: int = 20) -> DataFrame:
     """Baseline neighbour guess, clipped to [1, 5]; the mean rating of
-    ``ratings`` when no rated item has a positive sim (``fallback``)."""
+    ``ratings`` when no rated item has a positive sim (``fallback``). Without any rating
+    there is no mean either, and every score is NULL."""
     mu = ratings.agg(F.avg("rating")).first()[0]
     pairs = requests.select("user_id", "item_id").where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull()).distinct()
     scored = _basic_scores(ratings, corated, pairs, k)
@@ -256,7 +257,7 @@ def knn_basic_predict(ratings: DataFrame, corated: DataFrame, requests: DataFram
         "request_id",
         "user_id",
         "item_id",
-        _clip(F.coalesce(F.col("_score"), F.lit(mu))).alias("score"),
+        F.when(F.lit(mu).isNotNull(), _clip(F.coalesce(F.col("_score"), F.lit(mu)))).alias("score"),
         fallback.alias("fallback"),
     )
 

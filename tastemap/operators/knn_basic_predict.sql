@@ -9,6 +9,6 @@ x AS (
   FROM q JOIN r ON r.user_id = q.user_id JOIN sims ON sims.item_id = q.item_id AND sims.j = r.item_id
   WHERE sims.sim > 0),
 s AS (SELECT user_id, item_id, sum(sim * rating) / sum(sim) AS score FROM x WHERE rk <= $k GROUP BY user_id, item_id)
-SELECT t.request_id, t.user_id, t.item_id, least(5.0, greatest(1.0, coalesce(s.score, mu.mu))) AS score,
+SELECT t.request_id, t.user_id, t.item_id, CASE WHEN mu.mu IS NOT NULL THEN least(5.0, greatest(1.0, coalesce(s.score, mu.mu))) END AS score,
   s.score IS NULL AS fallback
 FROM score_requests AS t CROSS JOIN mu LEFT JOIN s ON s.user_id = t.user_id AND s.item_id = t.item_id

@@ -19,29 +19,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.functions.columns import hash_prefix_bucket
+from tastemap.session import cut_lineage
 
 # Rows one task should rank at most. Buckets are sized from it.
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKET_BITS = 20
+ROWS_PER_BUCKET = 262_144
+LEAST_BITS = 3
 
 
 def bits_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Hash-prefix bits so that ``rows`` spread to about ``rows_per_bucket`` each."""
-    if rows <= rows_per_bucket:
-        return 0
-    return min(MAX_BUCKET_BITS, math.ceil(math.log2(rows / rows_per_bucket)))
+    return LEAST_BITS + max(0, math.ceil(math.log2(max(1, rows) / rows_per_bucket)))
 
 
 def _ranked(
-    df: DataFrame, group_cols: list[str], bucket: Column | None, order: list[Column], pos_col: str, size_col: str | None
+    df: DataFrame, group_cols: list[str], bucket: Column, order: list[Column], pos_col: str, size_col: str | None
 ) -> DataFrame:
-    if bucket is None:
-        # One bucket: rank directly, no offsets to add.
-        local = Window.partitionBy(*group_cols).orderBy(*order)
-        out = df.withColumn(pos_col, (F.row_number().over(local) - 1).cast("long"))
-        if size_col:
-            out = out.withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*group_cols)))
-        return out
     keyed = df.withColumn("_bucket", bucket)
     part = [*group_cols, "_bucket"]
     counts = keyed.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
@@ -82,29 +74,21 @@ def hash_rank(
             largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
         else:
             largest = df.count()
-        bits = bits_for(largest)
+        bits = bits_for(largest) - (LEAST_BITS if group_cols else 0)
     order = [F.col(hash_col), *[F.col(c) for c in tie_cols]]
-    bucket = hash_prefix_bucket(hash_col, bits) if bits > 0 else None
-    return _ranked(df, group_cols, bucket, order, pos_col, size_col)
+    return _ranked(df, group_cols, hash_prefix_bucket(hash_col, bits) if bits else F.lit(0), order, pos_col, size_col)
 
 
 def key_rank(df: DataFrame, key_col: str, pos_col: str = "idx", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add the 0-based position of each row in ascending ``key_col`` order.
 
-    Keys are cut into ranges at boundaries taken from a seeded sample of
-    bounded size, so each range is ranked by its own task.
+    Rows are range-partitioned on the key and written with their partition's
+    number, so that every later reading sees the same ranges; each range is
+    then ranked by its own task.
     """
-    n = df.count()
-    if n <= rows_per_bucket:
-        bucket = None
-    else:
-        n_buckets = math.ceil(n / rows_per_bucket)
-        fraction = min(1.0, 50.0 * n_buckets / n)
-        sample = sorted(r[0] for r in df.select(key_col).sample(fraction=fraction, seed=17).collect() if r[0] is not None)
-        step = max(1, len(sample) // n_buckets)
-        bounds = sorted(set(sample[step::step]))
-        bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col(key_col)))
-    return _ranked(df, [], bucket, [F.col(key_col)], pos_col, None)
+    ranges = (1 << LEAST_BITS) + df.count() // rows_per_bucket
+    ranged = cut_lineage(df.repartitionByRange(ranges, key_col).withColumn("_range", F.spark_partition_id()))
+    return _ranked(ranged, [], F.col("_range"), [F.col(key_col)], pos_col, None).drop("_range")
 
 
 def fold_of(pos: Column, size: Column, n_folds: int) -> Column:

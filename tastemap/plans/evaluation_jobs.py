@@ -15,10 +15,11 @@ from tastemap.operators import factorization as fm
 from tastemap.operators import knn, metrics, similarity, splits, training
 from tastemap.plans.cleaning_jobs import DEFAULT_MIN_ITEM, DEFAULT_MIN_USER, clean
 from tastemap.plans.factor_jobs import global_fold_split, rmse_job, saved_model_user_metrics, saved_models
-from tastemap.plans.training_jobs import BASELINE, baseline_scores
-from tastemap.session import new_output_path
+from tastemap.plans.training_jobs import BASELINE, baseline_scores, with_missing_ids
+from tastemap.session import new_output_path, read_if_written
 
 K = 10
+ALL_METRICS = (*metrics.METRICS, "rmse")
 
 
 def _means(per_unit: DataFrame, model: str) -> DataFrame:
@@ -65,7 +66,13 @@ def evaluate_leave_one_out_knn_job(
     train, test = splits.train_test(splits.split_leave_one_out(clean(spark, folder, min_user, min_item)))
     _, lists, pred = _knn_parts(train, test, k)
     per = metrics.ranking_metrics(lists, test.select("user_id", "item_id"), K)
-    return _means(per, "knn").unionByName(_rmse_row(pred, "knn"))
+    return _every_metric(_means(per, "knn").unionByName(_rmse_row(pred, "knn")), ["knn"])
+
+
+def _every_metric(rows: DataFrame, models: list[str]) -> DataFrame:
+    """All five metrics of every model, also when there was nothing to measure."""
+    names = rows.sparkSession.createDataFrame([(m,) for m in models], "model string")
+    return metrics.complete(rows, names, ALL_METRICS)
 
 
 def _single_item_units(lists: DataFrame, test: DataFrame) -> DataFrame:
@@ -84,11 +91,8 @@ def _single_item_units(lists: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def _fold_done(spark, path) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).count()
-        return True
-    except Exception:
-        return False
+    """Whether the table was written; anything else that stops reading it is an error."""
+    return read_if_written(lambda: spark.read.parquet(path)) is not None
 
 
 def _user_kfold(spark, folder, models, epochs, min_user, min_item, output, k_nb=20, n_folds=5, seed=42) -> DataFrame:
@@ -118,7 +122,7 @@ def _user_kfold(spark, folder, models, epochs, min_user, min_item, output, k_nb=
     units = spark.read.parquet(*[f"{out}/fold={f}/units" for f in range(n_folds)])
     errs = spark.read.parquet(*[f"{out}/fold={f}/rmse" for f in range(n_folds)])
     summary = metrics.summarise(units.unionByName(errs), ["model", "metric"])
-    return summary.select("model", "metric", F.col("mean").alias("value"), "std", "n")
+    return _every_metric(summary.select("model", "metric", F.col("mean").alias("value"), "std", "n"), models)
 
 
 def _union(parts):
@@ -144,7 +148,8 @@ def evaluate_user_kfold_job(
 
 
 def evaluate_leave_one_out_job(
-    spark: SparkSession, folder: str, epochs: int = 15, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM, output=None
+    spark: SparkSession, folder: str, epochs: int = 15, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM, output=None,
+    split=splits.split_leave_one_out,
 ) -> DataFrame:
     """Leave-one-out comparison of knn, mf and mf_bias trained on the split.
 
@@ -153,7 +158,7 @@ def evaluate_leave_one_out_job(
     out = output or new_output_path(spark, "leave_one_out")
     clean(spark, folder, min_user, min_item).write.mode("overwrite").parquet(f"{out}/clean_ratings")
     ratings = spark.read.parquet(f"{out}/clean_ratings")
-    train, test = splits.train_test(splits.split_leave_one_out(ratings))
+    train, test = splits.train_test(split(ratings))
     truth = test.select("user_id", "item_id")
     model, lists, pred = _knn_parts(train, test)
     model.save(f"{out}/models/knn")
@@ -163,7 +168,14 @@ def evaluate_leave_one_out_job(
         factors, mlists, mpred = _mf_parts(train, test, params, "biased" if biased else "plain")
         training.save_factors(factors, vars(params), f"{out}/models/{name}")
         parts += [_means(metrics.ranking_metrics(mlists, truth, K), name), _rmse_row(mpred, name)]
-    return _union(parts)
+    return _every_metric(_union(parts), ["knn", "mf", "mf_bias"])
+
+
+def evaluate_leave_last_by_time_job(
+    spark: SparkSession, folder: str, epochs: int = 15, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM, output=None
+) -> DataFrame:
+    """The same comparison with each reviewer's latest rating held out."""
+    return evaluate_leave_one_out_job(spark, folder, epochs, min_user, min_item, output, split=splits.split_leave_last_by_time)
 
 
 def compare_models_job(spark, folder, k=20, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
@@ -181,8 +193,7 @@ def compare_models_job(spark, folder, k=20, min_user=DEFAULT_MIN_USER, min_item=
     saved_rank = metrics.long_metrics(per, ["model_id", "user_id"]).groupBy("model_id", "metric").agg(F.avg("value").alias("value"))
     saved_err = rmse_job(spark, folder, min_user, min_item, split=split).select("model_id", F.lit("rmse").alias("metric"), F.col("rmse_stars").alias("value"))
     saved_rows = saved_rank.unionByName(saved_err)
-    cols = [knn_rows.select("metric", F.col("value").alias("knn"))]
-    table = cols[0]
+    table = _every_metric(knn_rows, ["knn"]).select("metric", F.col("value").alias("knn"))
     for kind in ("plain", "biased"):
         mid = firsts.get(kind)
         part = saved_rows.where(F.col("model_id") == F.lit(mid)) if mid is not None else saved_rows.where(F.lit(False))
@@ -212,6 +223,8 @@ def evaluate_baselines_job(spark, folder, mode: str = "loo", k=20, min_user=DEFA
         factors = training.train_sgd(train, BASELINE)
         mu = training.mean_rating(train)
         models, uf, itf = training.as_model_tables(factors, 1, "biased", BASELINE.k, mu)
+        uf = with_missing_ids(uf, users, "user_id", BASELINE.k)
+        itf = with_missing_ids(itf, ratings, "item_id", BASELINE.k)
         sl = fm.recommend(models, uf, itf, users, train.select("user_id", "item_id"), K, clip=(1.0, 5.0))
         sp = baseline_scores(factors, _requests(test), mu)
         for name, lists, pred in (("knn_basic", kl, kp), ("svd", sl, sp)):
@@ -220,4 +233,4 @@ def evaluate_baselines_job(spark, folder, mode: str = "loo", k=20, min_user=DEFA
             preds.append(pred.select(F.lit(name).alias("model"), F.col("score").alias("_p"), "rating"))
     ranking = _union(units).groupBy("model", "metric").agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("n"))
     err = metrics.rmse(_union(preds), ["model"], "_p").select("model", F.lit("rmse").alias("metric"), F.col("rmse").alias("value"), F.col("n_predicted").alias("n"))
-    return ranking.unionByName(err)
+    return _every_metric(ranking.unionByName(err), ["knn_basic", "svd"])

@@ -84,9 +84,7 @@ def saved_model_user_metrics(spark, folder, min_user=DEFAULT_MIN_USER, min_item=
     saved models' lists against the held-out fold."""
     train, test = split or global_fold_split(spark, folder, min_user, min_item)
     models, _, _ = saved_models(spark, folder)
-    rows = fm.model_catalogue(models)
-    ids = F.array(*[F.lit(r.model_id).cast("long") for r in rows]) if rows else F.array().cast("array<bigint>")
-    truth = test.select("user_id", "item_id", F.explode(ids).alias("model_id"))
+    truth = test.select("user_id", "item_id").crossJoin(fm.models_of_kind(models).select("model_id"))
     lists = saved_model_lists(spark, folder, train, test, k)
     return metrics.ranking_metrics(lists, truth, k, keys=("model_id", "user_id"))
 
@@ -123,15 +121,17 @@ def rmse_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM
     by_stars = metrics.rmse(scored.withColumn("stars", F.col("stars").cast("double")), ["model_id"], "stars").select(
         "model_id", F.col("sse").alias("sse_stars"), F.col("rmse").alias("rmse_stars")
     )
-    return by_score.join(by_stars, on="model_id").select(
-        "model_id", "n_test", "n_predicted", "sse_score", "rmse_score", "sse_stars", "rmse_stars"
+    counted = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_test", "n_predicted")]
+    return models.select("model_id").join(by_score.join(by_stars, on="model_id"), on="model_id", how="left").select(
+        "model_id", *counted, "sse_score", "rmse_score", "sse_stars", "rmse_stars"
     )
 
 
 def metric_summary_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
     """Mean and population deviation of the saved models' per-reviewer metrics."""
     per = saved_model_user_metrics(spark, folder, min_user, min_item)
-    return metrics.summarise(metrics.long_metrics(per, ["model_id", "user_id"]), ["model_id", "metric"])
+    rows = metrics.summarise(metrics.long_metrics(per, ["model_id", "user_id"]), ["model_id", "metric"])
+    return metrics.complete(rows, saved_models(spark, folder)[0].select("model_id"), metrics.METRICS)
 
 
 def evaluate_saved_models_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
@@ -152,4 +152,5 @@ def evaluate_saved_models_job(spark, folder, min_user=DEFAULT_MIN_USER, min_item
             )
         ).alias("_e"),
     ).select("model_id", "_e.metric", "_e.value", "_e.n")
+    ranking = metrics.complete(ranking, saved_models(spark, folder)[0].select("model_id"), metrics.METRICS)
     return ranking.unionByName(errors)

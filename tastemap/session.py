@@ -8,8 +8,10 @@ in ``spark.checkpoint.dir``, or under ``tastemap.output.dir`` when that is set.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime join choice,
 # partition coalescing, skewed-partition splitting) and UTC times.
@@ -59,6 +61,16 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_root(spark).rstrip("/") + "/tastemap-output"
 
 
+def read_if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None when its folder does not exist or holds no finished file yet."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under :func:`output_root` for one run of ``name``."""
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"

@@ -60,7 +60,8 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_ratings_csv(ratings: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write clean ratings as a CSV folder with a header and no index column.
 
-    A null ``ts`` becomes an empty field.
+    A null ``ts`` becomes an empty field. Blanks at the edges of ids and line
+    breaks inside them are kept.
     """
     (
         ratings.select("user_id", "item_id", "rating", "ts")
@@ -68,6 +69,9 @@ def write_ratings_csv(ratings: DataFrame, path: str, mode: str = "overwrite") ->
         .option("header", "true")
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
     return path
@@ -76,4 +80,4 @@ def write_ratings_csv(ratings: DataFrame, path: str, mode: str = "overwrite") ->
 def read_clean_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder written by :func:`write_ratings_csv` back as text."""
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in LINE_FIELDS])
-    return spark.read.option("header", "true").schema(schema).csv(path)
+    return spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').schema(schema).csv(path)

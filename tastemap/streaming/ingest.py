@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from tastemap.operators import cleaning
 from tastemap.operators.profiling import _bins_frame, star_bin
+from tastemap.session import read_if_written
 
 RAW_SCHEMA = T.StructType(
     [
@@ -132,9 +133,8 @@ def stream_rating_histogram(spark: SparkSession, source: str, table: str, checkp
 
 def rating_histogram_table(spark: SparkSession, table: str) -> DataFrame:
     bins = _bins_frame(spark, ["before"]).select("bin")
-    try:
-        counts = read_upsert_log(spark, table, ["bin"])
-    except Exception:
+    counts = read_if_written(lambda: read_upsert_log(spark, table, ["bin"]))
+    if counts is None:
         counts = spark.createDataFrame([], "bin int, n long")
     return bins.join(F.broadcast(counts), on="bin", how="left").select(
         "bin", F.coalesce("n", F.lit(0)).cast("long").alias("n")
@@ -146,12 +146,9 @@ def rating_histogram_table(spark: SparkSession, table: str) -> DataFrame:
 
 def _committed(spark: SparkSession, state: str) -> tuple[set, list]:
     """Committed batch ids and the delta folders of the committed runs."""
-    try:
-        log = spark.read.json(f"{state}/commits").collect()
-    except Exception:
-        return set(), []
+    log = read_if_written(lambda: spark.read.schema("batches array<bigint>, delta string").json(f"{state}/commits"))
     batches, deltas = set(), []
-    for row in log:
+    for row in log.collect() if log is not None else []:
         batches.update(row["batches"])
         deltas.append(row["delta"])
     return batches, deltas

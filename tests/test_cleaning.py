@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same
+from reference_rows import assert_same
 from tastemap.plans import cleaning_jobs as cj
 
 

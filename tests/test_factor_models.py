@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from reference_rows import assert_same
 from tastemap.operators import factorization as fm
 from tastemap.plans import factor_jobs as fj
 
@@ -30,7 +30,7 @@ def test_unknown_kind_fails(spark):
     models = spark.createDataFrame([(1, "plain", 2, None), (2, "weird", 2, 3.0)],
                                    "model_id long, kind string, n_factors int, mu double")
     with pytest.raises(ValueError):
-        fm.model_catalogue(models)
+        fm.models_of_kind(models)
 
 
 def test_factor_length_check(spark):

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from reference_rows import assert_same
 from tastemap.operators import knn, similarity
 from tastemap.plans import knn_jobs as kj
 

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from reference_rows import assert_same
 from tastemap.plans import cleaning_jobs as cj
 from tastemap.plans import streaming_jobs as sj
 from tastemap.streaming import ingest
