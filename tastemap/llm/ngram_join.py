@@ -27,9 +27,9 @@ from tastemap.llm.components import components, forest
 from tastemap.session import cut_lineage
 
 WIDTH = 5
-HELD = 1 << 21  # tokens a task holds before it passes them on
+HELD = 1 << 20  # tokens a task holds before it passes them on
 COMMON = 1 << 20  # most tokens that are told to be common; more would only save work, not change results
-TILE_TOKENS, TILE_TEXTS = 1 << 21, 1 << 13
+TILE_TOKENS, TILE_TEXTS = 1 << 20, 1 << 12
 STEP = np.uint64(0x9FB21C651E98DF25)
 
 
