@@ -36,6 +36,17 @@ def models_of_kind(models: DataFrame, kinds=KINDS) -> DataFrame:
     return models.where(F.col("kind").isin(*kinds)).select(F.col("model_id").cast("long").alias("model_id"), "kind", F.col("mu").cast("double").alias("mu"))
 
 
+def for_each_model(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Every row once per model, with the columns of ``models`` added.
+
+    The catalogue has one short row per trained model, so it travels as a
+    literal and the rows need no join.
+    """
+    found = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(models.schema, m)]) for m in models.collect()]
+    listed = F.array(*found).cast(f"array<{models.schema.simpleString()}>")
+    return rows.withColumn("_model", F.explode(listed)).select(*rows.columns, "_model.*")
+
+
 def _score_expr(kind: F.Column, mu: F.Column, p: F.Column, q: F.Column, bu: F.Column, bi: F.Column) -> F.Column:
     raw = dot(p, q)
     return F.when(p.isNull() | q.isNull(), F.lit(None).cast("double")).when(kind == "plain", raw).otherwise(
@@ -46,8 +57,7 @@ def _score_expr(kind: F.Column, mu: F.Column, p: F.Column, q: F.Column, bu: F.Co
 def score_pairs(requests: DataFrame, models: DataFrame, users: DataFrame, items: DataFrame, kinds=KINDS) -> DataFrame:
     """One row per (request, model of the given kinds) with its score and
     stars; NULL when an id is NULL or has no factor row in that model."""
-    # The result has a row for every request and model, so their product is what is asked for.
-    fanned = requests.select("request_id", "user_id", "item_id").crossJoin(models_of_kind(models, kinds))
+    fanned = for_each_model(requests.select("request_id", "user_id", "item_id"), models_of_kind(models, kinds))
     uf = users.select("model_id", "user_id", F.col("factors").alias("_p"), F.col("bias").alias("_bu"))
     itf = items.select("model_id", "item_id", F.col("factors").alias("_q"), F.col("bias").alias("_bi"))
     joined = fanned.join(uf, on=["model_id", "user_id"], how="left").join(itf, on=["model_id", "item_id"], how="left")

@@ -84,7 +84,7 @@ def saved_model_user_metrics(spark, folder, min_user=DEFAULT_MIN_USER, min_item=
     saved models' lists against the held-out fold."""
     train, test = split or global_fold_split(spark, folder, min_user, min_item)
     models, _, _ = saved_models(spark, folder)
-    truth = test.select("user_id", "item_id").crossJoin(fm.models_of_kind(models).select("model_id"))
+    truth = fm.for_each_model(test.select("user_id", "item_id"), fm.models_of_kind(models).select("model_id"))
     lists = saved_model_lists(spark, folder, train, test, k)
     return metrics.ranking_metrics(lists, truth, k, keys=("model_id", "user_id"))
 
