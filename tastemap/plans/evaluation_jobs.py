@@ -166,7 +166,7 @@ def evaluate_leave_one_out_job(
     for name, biased in (("mf", False), ("mf_bias", True)):
         params = training.SgdParams(k=20, epochs=epochs, biased=biased)
         factors, mlists, mpred = _mf_parts(train, test, params, "biased" if biased else "plain")
-        training.save_factors(factors, vars(params), f"{out}/models/{name}")
+        training.save_factors(factors, params, f"{out}/models/{name}")
         parts += [_means(metrics.ranking_metrics(mlists, truth, K), name), _rmse_row(mpred, name)]
     return _every_metric(_union(parts), ["knn", "mf", "mf_bias"])
 
