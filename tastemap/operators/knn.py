@@ -236,7 +236,11 @@ def _basic_scores(ratings: DataFrame, corated: DataFrame, pairs: DataFrame, k: i
     sims = corated.select("item_id", F.col("neighbor_id").alias("j"), "sim").unionByName(
         ratings.select("item_id").distinct().select("item_id", F.col("item_id").alias("j"), F.lit(1.0).alias("sim"))
     )
-    joined = pairs.join(rated, on="user_id").join(sims, on=["item_id", "j"]).where(F.col("sim") > 0)
+    return _nearest_mean(pairs.join(rated, on="user_id").join(sims, on=["item_id", "j"]).where(F.col("sim") > 0), k)
+
+
+def _nearest_mean(joined: DataFrame, k: int) -> DataFrame:
+    """Mean rating of each (user, item)'s ``k`` most similar rated items ``j``, weighted by ``sim``."""
     w = Window.partitionBy("user_id", "item_id").orderBy(F.round("sim", SIM_DIGITS).desc(), F.col("j").asc())
     top = joined.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     return top.groupBy("user_id", "item_id").agg(
@@ -273,14 +277,11 @@ def knn_basic_recommend(ratings: DataFrame, corated: DataFrame, users: DataFrame
     """
     mu = ratings.agg(F.avg("rating")).first()[0]
     known = _user_ratings(ratings, users)
-    rated_items = known.select("user_id", F.col("item_id").alias("j"))
-    reach = corated.where(F.col("sim") > 0).select(F.col("neighbor_id").alias("j"), "item_id")
     seen = known.select("user_id", "item_id")
-    candidates = rated_items.join(reach, on="j").select("user_id", "item_id").distinct()
-    candidates = candidates.join(seen, on=["user_id", "item_id"], how="left_anti")
-    scored = _basic_scores(ratings, corated, candidates, k).select(
-        "user_id", "item_id", _clip("_score").alias("score")
-    )
+    reach = corated.where(F.col("sim") > 0).select(F.col("neighbor_id").alias("j"), "item_id", "sim")
+    reached = known.select("user_id", F.col("item_id").alias("j"), "rating").join(reach, on="j")
+    unseen = reached.join(seen, on=["user_id", "item_id"], how="left_anti")
+    scored = _nearest_mean(unseen, k).select("user_id", "item_id", _clip("_score").alias("score"))
 
     # Fallback items: the smallest unseen, unscored catalogue ids per user.
     catalogue = _catalogue_codes(ratings)

@@ -140,6 +140,24 @@ def knn_basic_recommend_job(spark, folder, k=20, n=10, min_user=DEFAULT_MIN_USER
     return knn.knn_basic_recommend(ratings, corated, _audience(spark, folder), k, n)
 
 
+def score_from_saved_knn_job(
+    spark: SparkSession, folder: str, model: str | None = None, k: int = 20, n: int = 10,
+    min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM, output: str | None = None,
+) -> DataFrame:
+    """Answer score requests from a saved neighbour model, without training.
+
+    ``model`` is a folder written by :func:`save_load_knn_model_job`; without
+    one, a model is trained and saved first. The audience's top-``n`` lists
+    from the same model go to ``<output>/recommendations``.
+    """
+    out = output or new_output_path(spark, "score_from_saved_knn")
+    if model is None:
+        model = _model(spark, folder, k, min_user, min_item).save(f"{out}/model")
+    saved = knn.ItemKnnModel.load(spark, model)
+    knn.knn_recommend(saved, _audience(spark, folder), n).write.mode("overwrite").parquet(f"{out}/recommendations")
+    return knn.knn_predict(saved, read_table(spark, folder, "score_requests"))
+
+
 def recommend_next_products_job(
     spark: SparkSession,
     folder: str,
@@ -165,10 +183,3 @@ def recommend_next_products_job(
     users = ratings.select("user_id").distinct()
     knn.knn_recommend(model, users, n).write.mode("overwrite").parquet(f"{out}/recommendations")
     return spark.read.parquet(f"{out}/recommendations")
-
-
-def recommend_next_products_lazy(spark: SparkSession, folder: str, min_user=20, min_item=20, k=20, n=10) -> DataFrame:
-    """The flagship lists as one lazy plan, without writing anything."""
-    ratings = clean(spark, folder, min_user, min_item)
-    model = knn.train_item_knn(ratings, k)
-    return knn.knn_recommend(model, ratings.select("user_id").distinct(), n)

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reference_rows import assert_same
@@ -131,3 +132,14 @@ def test_hot_reviewer_split_matches_reference(spark, sf001):
 def test_basic_recommend_with_small_probe_chunks(spark, sf001, monkeypatch):
     monkeypatch.setattr(knn, "PROBE_CHUNK", 3)
     assert assert_same(kj.knn_basic_recommend_job(spark, sf001, **P), sf001, "knn_basic_recommend", **P) > 0
+
+
+def test_saved_model_answers_without_training(spark, sf001, tmp_path):
+    path = str(tmp_path / "model")
+    kj.save_load_knn_model_job(spark, sf001, output=path, **P)
+    rows = kj.score_from_saved_knn_job(spark, sf001, model=path, output=str(tmp_path / "out"))
+    assert assert_same(rows, sf001, "knn_predict", **P) > 0
+    lists = spark.read.parquet(str(tmp_path / "out" / "recommendations"))
+    assert assert_same(lists, sf001, "knn_recommend", **P) > 0
+    with pytest.raises(AnalysisException):
+        kj.score_from_saved_knn_job(spark, sf001, model=str(tmp_path / "missing"))
