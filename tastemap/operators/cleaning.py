@@ -68,6 +68,13 @@ def coerce_ratings(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("rating").isNotNull())
 
 
+def _one_per_line(valid_lines: DataFrame) -> DataFrame:
+    """Copies of a line as one row; lines without a key are all kept."""
+    if not _has_line_key(valid_lines):
+        return valid_lines
+    return valid_lines.groupBy(*PAIR_KEY, *LINE_KEY).agg(F.first("rating").alias("rating"), F.first("ts").alias("ts"))
+
+
 def dedupe_ratings(valid_lines: DataFrame) -> DataFrame:
     """One row per (user_id, item_id): mean rating and latest non-null time.
 
@@ -75,12 +82,7 @@ def dedupe_ratings(valid_lines: DataFrame) -> DataFrame:
     copies count once. Input from :func:`valid_lines` is already partitioned
     on the pair, so both levels run without another exchange.
     """
-    if not _has_line_key(valid_lines):
-        return valid_lines.groupBy(*PAIR_KEY).agg(F.avg("rating").alias("rating"), F.max("ts").alias("ts"))
-    one_per_line = valid_lines.groupBy(*PAIR_KEY, *LINE_KEY).agg(
-        F.first("rating").alias("rating"), F.first("ts").alias("ts")
-    )
-    return one_per_line.groupBy(*PAIR_KEY).agg(F.avg("rating").alias("rating"), F.max("ts").alias("ts"))
+    return _one_per_line(valid_lines).groupBy(*PAIR_KEY).agg(F.avg("rating").alias("rating"), F.max("ts").alias("ts"))
 
 
 def dedupe_with_star_bins(valid_lines: DataFrame) -> DataFrame:
@@ -93,11 +95,8 @@ def dedupe_with_star_bins(valid_lines: DataFrame) -> DataFrame:
     """
     from tastemap.operators.profiling import star_bin
 
-    one_per_line = valid_lines.groupBy(*PAIR_KEY, *LINE_KEY).agg(
-        F.first("rating").alias("rating"), F.first("ts").alias("ts")
-    )
     bins = [F.count(F.when(star_bin("rating") == b, 1)).alias(f"n_bin{b}") for b in range(1, 6)]
-    return one_per_line.groupBy(*PAIR_KEY).agg(F.avg("rating").alias("rating"), F.max("ts").alias("ts"), *bins)
+    return _one_per_line(valid_lines).groupBy(*PAIR_KEY).agg(F.avg("rating").alias("rating"), F.max("ts").alias("ts"), *bins)
 
 
 def filter_active_users(ratings: DataFrame, min_user: int = 50) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tastemap.operators import cleaning, profiling
 from tastemap.session import cut_lineage, new_output_path
-from tastemap.sources.tables import read_clean_ratings_csv, read_table, write_ratings_csv
+from tastemap.sources.tables import read_clean_ratings_csv, read_ratings_csv, read_table, write_ratings_csv
 from tastemap.functions.columns import parse_double, parse_long_truncated, to_stars
 
 DEFAULT_MIN_USER = 50
@@ -104,7 +104,24 @@ def clean_ratings_job(
     the before-histogram read that table.
     """
     out = output or new_output_path(spark, "clean_ratings")
-    deduped = cut_lineage(cleaning.dedupe_with_star_bins(cleaning.valid_lines(raw_ratings(spark, folder))))
+    return _clean_and_write(raw_ratings(spark, folder), min_user, min_item, fraction, seed, out)
+
+
+def clean_export_file_job(
+    spark: SparkSession, path: str, min_user: int = DEFAULT_MIN_USER, min_item: int = DEFAULT_MIN_ITEM, output: str | None = None
+) -> DataFrame:
+    """Clean a headerless export file, or a folder of them, as delivered.
+
+    Writes what :func:`clean_ratings_job` writes. Export lines carry no key,
+    so equal lines count as separate ratings.
+    """
+    out = output or new_output_path(spark, "clean_export_file")
+    return _clean_and_write(read_ratings_csv(spark, path), min_user, min_item, None, 0, out)
+
+
+def _clean_and_write(lines: DataFrame, min_user: int, min_item: int, fraction: float | None, seed: int, out: str) -> DataFrame:
+    spark = lines.sparkSession
+    deduped = cut_lineage(cleaning.dedupe_with_star_bins(cleaning.valid_lines(lines)))
     pairs = deduped.select("user_id", "item_id", "rating", "ts")
     ratings = cleaning.filter_popular_items(cleaning.filter_active_users(pairs, min_user), min_item)
     if fraction is not None:

@@ -45,13 +45,14 @@ def landed_lines(raw: DataFrame) -> DataFrame:
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headerless four-field export file (or folder) with an all-text schema.
 
-    Fields are taken by position. Empty fields stay empty strings here; the
-    null-token step decides what counts as missing.
+    Fields are taken by position. Quoted fields may hold commas, doubled quotes
+    and line breaks, so one file is read by one task; cut large exports into
+    several files. The null-token step decides what counts as missing.
     """
     return (
         spark.read.option("header", "false")
-        .option("nullValue", None)
-        .option("emptyValue", "")
+        .option("multiLine", "true")
+        .option("escape", '"')
         .schema(RAW_LINE_SCHEMA)
         .csv(path)
     )

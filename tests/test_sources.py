@@ -1,4 +1,8 @@
+import pytest
+from pyspark.errors import AnalysisException
+
 from tastemap.operators import cleaning
+from tastemap.plans.cleaning_jobs import clean_export_file_job
 from tastemap.sources.tables import read_clean_ratings_csv, read_ratings_csv, write_ratings_csv
 
 # Made-up export lines with missing fields, junk, null tokens and a repeat.
@@ -34,3 +38,13 @@ def test_clean_csv_round_trip(spark, tmp_path):
     assert header and header[0].read_text().splitlines()[0] == "user_id,item_id,rating,ts"
     back = cleaning.coerce_ratings(read_clean_ratings_csv(spark, out))
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_export_file_is_cleaned_from_its_path(spark, tmp_path):
+    # Made-up lines: a comma, a doubled quote, a line break and edge blanks inside ids.
+    (tmp_path / "a.csv").write_text('"u,1",A,5,100\n"u,1",A,5,100\n"u,1",A,2,90\n u2 ,"b""c",4,\n')
+    (tmp_path / "b.csv").write_text('"u\n3",A,1,7\nu4,A,,7\nu4,A,x,7\n')
+    got = clean_export_file_job(spark, str(tmp_path), min_user=1, min_item=1, output=str(tmp_path / "_out")).collect()
+    assert sorted(tuple(r) for r in got) == [(" u2 ", 'b"c', 4.0, None), ("u\n3", "A", 1.0, 7), ("u,1", "A", 4.0, 100)]
+    with pytest.raises(AnalysisException):
+        clean_export_file_job(spark, str(tmp_path / "missing"))
