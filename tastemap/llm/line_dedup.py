@@ -16,17 +16,20 @@ from tastemap.session import cut_lineage
 COUNTERS = 1 << 18
 
 
-def _key(line: str) -> Column:
-    return F.xxhash64(F.lower(F.trim(line)))
+def _lines(docs: DataFrame, text: str) -> DataFrame:
+    """``doc_id``, ``line_no`` from 0, ``line`` in lower case and its ``key``, for every line; null texts have none."""
+    lines = docs.select("doc_id", F.posexplode(F.split(F.lower(text), "\n")).alias("line_no", "line"))
+    return lines.withColumn("key", F.xxhash64(F.trim("line")))
 
 
-def _lines(docs: DataFrame, text: str) -> DataFrame:
-    """``doc_id``, ``line_no`` from 0 and ``line`` of every line; null texts have none."""
-    return docs.select("doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+def _worded(lines: DataFrame) -> DataFrame:
+    """The lines with the hashes of their distinct words as ``words``."""
+    hashed = F.transform(F.array_remove(F.split("line", r"\s+"), ""), lambda w: F.hash(w))
+    return lines.withColumn("words", F.array_distinct(hashed))
 
 
 def _rarity(lines: DataFrame) -> Column:
-    """How often words occur, by hashed counters over all distinct lines, as one array.
+    """How often words occur, by hashed counters over all lines, as one array.
 
     The array has a fixed size and holds logarithms. Words that share a counter
     look more common than they are, which costs time but no match.
@@ -38,6 +41,37 @@ def _rarity(lines: DataFrame) -> Column:
     return F.split(F.lit(",".join(level)), ",").cast("array<bigint>")
 
 
+def _heads(lines: DataFrame, rarity: Column) -> DataFrame:
+    """One row per distinct line: where it first occurs, its number of words, their sketch and the rarest fifth of them.
+
+    The sketch has a bit for each of 64 classes of words, set if the line has an odd number of the class.
+    """
+    def flip(sketch: Column, word: Column) -> Column:
+        return sketch.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(word, F.lit(64))))
+
+    def rank(word: Column) -> Column:
+        level = F.element_at(rarity, F.pmod(word, F.lit(COUNTERS)) + 1)
+        return F.shiftleft(level, 32).bitwiseOR(word.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+
+    n = F.size("words")
+    prefix = F.slice(F.sort_array(F.transform("words", rank)), 1, n - F.ceil(n * 4 / 5).cast("int") + 1)
+    sketch = F.aggregate("words", F.lit(0).cast("long"), flip)
+    content = F.struct(n.alias("n"), sketch.alias("sketch"), prefix.alias("prefix"))
+    rows = lines.select("key", F.struct("doc_id", "line_no").alias("at"), content.alias("content"))
+    return rows.groupBy("key").agg(F.min("at").alias("at"), F.first("content").alias("content")).select("key", "at", "content.*")
+
+
+def _candidates(heads: DataFrame) -> DataFrame:
+    """``left`` and ``right``, the keys of lines that share a prefix word and pass the length, position and sketch filters."""
+    posted = heads.select("key", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
+    a, b = posted.alias("a"), posted.alias("b")
+    both = F.col("a.n") + F.col("b.n")
+    rest = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+    fits = (9 * rest >= 4 * both) & (9 * F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= both)
+    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.key") < F.col("b.key")) & fits)
+    return pairs.select(F.col("a.key").alias("left"), F.col("b.key").alias("right")).distinct()
+
+
 def repeated_lines(docs: DataFrame, text: str = "text", least_words: int = 5) -> DataFrame:
     """``doc_id``, ``n_lines`` and ``removed``, the numbers (from 0) of the lines to remove, for every document.
 
@@ -46,28 +80,21 @@ def repeated_lines(docs: DataFrame, text: str = "text", least_words: int = 5) ->
     too. Upper and lower case count as equal. Lines of fewer than ``least_words``
     distinct words always stay. Null texts have no lines. Other columns are not read.
     """
-    words = F.array_distinct(F.transform(F.array_remove(F.split(F.lower("line"), r"\s+"), ""), lambda w: F.hash(w)))
-    first = F.min(F.struct("doc_id", "line_no")).alias("at")
-    lines = _lines(docs, text).select("doc_id", "line_no", _key("line").alias("key"), words.alias("words")).where(F.size("words") >= least_words)
-    distinct = cut_lineage(lines.groupBy("key").agg(first, F.first("words").alias("words")))
-    rarity = _rarity(distinct)
-    rank = lambda w: F.shiftleft(F.element_at(rarity, F.pmod(w, F.lit(COUNTERS)) + 1), 32).bitwiseOR(w.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
-    n, bit = F.size("words"), lambda s, w: s.bitwiseXOR(F.expr("1L") * F.pow(F.lit(2.0), F.pmod(w, F.lit(62))).cast("long"))
-    ordered = distinct.select("key", "at", n.alias("n"), F.aggregate("words", F.lit(0).cast("long"), bit).alias("sketch"),
-                              F.sort_array(F.transform("words", rank)).alias("ranked"))
-    prefix = F.slice("ranked", 1, F.col("n") - F.ceil(F.col("n") * 4 / 5).cast("int") + 1)
-    posted = ordered.select("key", "at", "n", "sketch", F.posexplode(prefix).alias("place", "word"))
-    a, b = posted.alias("a"), posted.alias("b")
-    both = F.col("a.n") + F.col("b.n")
-    rest = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    similar = (F.col("b.at") < F.col("a.at")) & (9 * rest >= 4 * both) & (
-        9 * F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= both)
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & similar).select(F.col("a.key").alias("key"), F.col("b.key").alias("earlier")).distinct()
-    left, right = distinct.select("key", "words"), distinct.select(F.col("key").alias("earlier"), F.col("words").alias("others"))
-    shared = F.size(F.array_intersect("words", "others"))
-    near = pairs.join(left, "key").join(right, "earlier").where(5 * shared >= 4 * (F.size("words") + F.size("others") - shared)).select("key").distinct()
-    firsts = distinct.select("key", "at").join(near.withColumn("near", F.lit(True)), "key", "left")
-    fate = _lines(docs, text).select("doc_id", "line_no", _key("line").alias("key")).join(firsts, "key", "left")
+    lines = _lines(docs, text)
+    worded = _worded(lines)
+    heads = cut_lineage(_heads(worded, _rarity(worded)).where(F.col("n") >= least_words))
+    pairs = cut_lineage(_candidates(heads))
+
+    asked = pairs.select(F.explode(F.array("left", "right")).alias("key")).distinct()
+    asked = heads.join(asked, "key").select("key", "at.*")
+    sets = cut_lineage(worded.join(asked, ["key", "doc_id", "line_no"]).select("key", F.struct("doc_id", "line_no").alias("at"), "words"))
+    left, right = (sets.select(F.col("key").alias(side), F.struct("at", "words").alias(f"{side}_set")) for side in ("left", "right"))
+    shared, either = (F.size(f("left_set.words", "right_set.words")) for f in (F.array_intersect, F.array_union))
+    later = F.when(F.col("left_set.at") < F.col("right_set.at"), F.col("right")).otherwise(F.col("left"))
+    near = pairs.join(left, "left").join(right, "right").where(5 * shared >= 4 * either).select(later.alias("key")).distinct()
+
+    firsts = heads.select("key", "at").join(near.withColumn("near", F.lit(True)), "key", "left")
+    fate = lines.select("doc_id", "line_no", "key").join(firsts, "key", "left")
     goes = F.col("near") | (F.col("at") < F.struct("doc_id", "line_no"))
     found = fate.groupBy("doc_id").agg(F.count("*").alias("n_lines"), F.sort_array(F.collect_list(F.when(goes, F.col("line_no")))).alias("removed"))
     return docs.select("doc_id").distinct().join(found, "doc_id", "left").select(
