@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tastemap.session import cut_lineage
 
-COUNTERS = 1 << 18
+COUNTERS = 1 << 16
+BROADCAST_LINES = 1 << 20  # places of up to this many lines, 24 bytes each, are broadcast; more are joined by a shuffle
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
@@ -61,15 +62,52 @@ def _heads(lines: DataFrame, rarity: Column) -> DataFrame:
     return rows.groupBy("key").agg(F.min("at").alias("at"), F.first("content").alias("content")).select("key", "at", "content.*")
 
 
-def _candidates(heads: DataFrame) -> DataFrame:
-    """``left`` and ``right``, the keys of lines that share a prefix word and pass the length, position and sketch filters."""
-    posted = heads.select("key", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
-    a, b = posted.alias("a"), posted.alias("b")
+def _posted(heads: DataFrame, side: str) -> DataFrame:
+    return heads.select("key", "at", "n", "sketch", F.posexplode("prefix").alias("place", "word")).alias(side)
+
+
+def _may_match() -> Column:
+    """Whether lines ``a`` and ``b``, which share a prefix word, pass the length, position and sketch filters."""
     both = F.col("a.n") + F.col("b.n")
     rest = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    fits = (9 * rest >= 4 * both) & (9 * F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= both)
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.key") < F.col("b.key")) & fits)
-    return pairs.select(F.col("a.key").alias("left"), F.col("b.key").alias("right")).distinct()
+    return (9 * rest >= 4 * both) & (9 * F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= both)
+
+
+def _with_words(heads: DataFrame, worded: DataFrame) -> DataFrame:
+    """The lines of ``heads`` with their words, read again from the texts."""
+    places = heads.select("key", "at.*")
+    if heads.count() <= BROADCAST_LINES:
+        places = F.broadcast(places)
+    return worded.join(places, ["key", "doc_id", "line_no"]).select("key", "words")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``key`` of the later lines of those ``pairs`` whose word sets have a similarity of at least 0.8."""
+    shared, either = F.size(F.array_intersect("words", "others")), F.size(F.array_union("words", "others"))
+    both = pairs.distinct().join(sets, "key").join(sets.select(F.col("key").alias("earlier"), F.col("words").alias("others")), "earlier")
+    return both.where(5 * shared >= 4 * either).select("key").distinct()
+
+
+def _near(heads: DataFrame, worded: DataFrame) -> DataFrame:
+    """``key`` of the distinct lines that nearly repeat an earlier one.
+
+    Most lines have no possible partner and go out first. The others are
+    compared with the earliest line of each of their prefix words, which settles
+    large groups of similar lines without pairing them all; only lines that are
+    still open then meet every earlier candidate.
+    """
+    a, b = _posted(heads, "a"), _posted(heads, "b")
+    paired = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.key") != F.col("b.key")) & _may_match(), "left_semi")
+    heads = cut_lineage(heads.join(paired.select("key").distinct(), "key", "left_semi"))
+    sets = cut_lineage(_with_words(heads, worded))
+
+    a, b = _posted(heads, "a"), _posted(heads, "b")
+    earliest = b.groupBy("word").agg(F.min(F.struct("at", "key", "n", "sketch", "place")).alias("first")).select("word", "first.*").alias("b")
+    candidate = (F.col("a.word") == F.col("b.word")) & (F.col("b.at") < F.col("a.at")) & _may_match()
+    names = F.col("a.key").alias("key"), F.col("b.key").alias("earlier")
+    settled = cut_lineage(_verified(a.join(earliest, candidate).select(*names), sets))
+    still = _posted(heads.join(settled, "key", "left_anti"), "a")
+    return settled.union(_verified(still.join(b, candidate).select(*names), sets))
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", least_words: int = 5) -> DataFrame:
@@ -83,15 +121,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", least_words: int = 5) ->
     lines = _lines(docs, text)
     worded = _worded(lines)
     heads = cut_lineage(_heads(worded, _rarity(worded)).where(F.col("n") >= least_words))
-    pairs = cut_lineage(_candidates(heads))
-
-    asked = pairs.select(F.explode(F.array("left", "right")).alias("key")).distinct()
-    asked = heads.join(asked, "key").select("key", "at.*")
-    sets = cut_lineage(worded.join(asked, ["key", "doc_id", "line_no"]).select("key", F.struct("doc_id", "line_no").alias("at"), "words"))
-    left, right = (sets.select(F.col("key").alias(side), F.struct("at", "words").alias(f"{side}_set")) for side in ("left", "right"))
-    shared, either = (F.size(f("left_set.words", "right_set.words")) for f in (F.array_intersect, F.array_union))
-    later = F.when(F.col("left_set.at") < F.col("right_set.at"), F.col("right")).otherwise(F.col("left"))
-    near = pairs.join(left, "left").join(right, "right").where(5 * shared >= 4 * either).select(later.alias("key")).distinct()
+    near = _near(heads, worded)
 
     firsts = heads.select("key", "at").join(near.withColumn("near", F.lit(True)), "key", "left")
     fate = lines.select("doc_id", "line_no", "key").join(firsts, "key", "left")
