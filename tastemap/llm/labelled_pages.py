@@ -33,7 +33,7 @@ class _Writer:
         self.rng, self.main = rng, set()
 
     def text(self, words: int, main: bool) -> str:
-        word = lambda: "".join(self.rng.choices(LETTERS, k=self.rng.randint(2, 9)))
+        word = lambda: "".join(self.rng.choices(LETTERS, k=self.rng.randint(2, 9)))
         text = " ".join(word() + self.rng.choice(["", "", "", "", "", ",", "."]) for _ in range(words)) + self.rng.choice([".", ".", ""])
         if main:
             self.main.add(text)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.session import cut_lineage
+from tastemap.llm.written import settle
 
 COUNTERS = 1 << 16
 BROADCAST_LINES = 1 << 20  # places of up to this many lines, 24 bytes each, are broadcast; more are joined by a shuffle
@@ -98,14 +98,14 @@ def _near(heads: DataFrame, worded: DataFrame) -> DataFrame:
     """
     a, b = _posted(heads, "a"), _posted(heads, "b")
     paired = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.key") != F.col("b.key")) & _may_match(), "left_semi")
-    heads = cut_lineage(heads.join(paired.select("key").distinct(), "key", "left_semi"))
-    sets = cut_lineage(_with_words(heads, worded))
+    heads = settle(heads.join(paired.select("key").distinct(), "key", "left_semi"))
+    sets = settle(_with_words(heads, worded))
 
     a, b = _posted(heads, "a"), _posted(heads, "b")
     earliest = b.groupBy("word").agg(F.min(F.struct("at", "key", "n", "sketch", "place")).alias("first")).select("word", "first.*").alias("b")
     candidate = (F.col("a.word") == F.col("b.word")) & (F.col("b.at") < F.col("a.at")) & _may_match()
     names = F.col("a.key").alias("key"), F.col("b.key").alias("earlier")
-    settled = cut_lineage(_verified(a.join(earliest, candidate).select(*names), sets))
+    settled = settle(_verified(a.join(earliest, candidate).select(*names), sets))
     still = _posted(heads.join(settled, "key", "left_anti"), "a")
     return settled.union(_verified(still.join(b, candidate).select(*names), sets))
 
@@ -120,7 +120,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", least_words: int = 5) ->
     """
     lines = _lines(docs, text)
     worded = _worded(lines)
-    heads = cut_lineage(_heads(worded, _rarity(worded)).where(F.col("n") >= least_words))
+    heads = settle(_heads(worded, _rarity(worded)).where(F.col("n") >= least_words))
     near = _near(heads, worded)
 
     firsts = heads.select("key", "at").join(near.withColumn("near", F.lit(True)), "key", "left")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tastemap.llm.bytehash import ByteHasher, chunks, mix, text_buffers
 from tastemap.llm.cached_encoder import gather
 from tastemap.llm.components import components, forest
-from tastemap.session import cut_lineage
+from tastemap.llm.written import settle
 
 WIDTH = 5
 HELD = 1 << 20  # tokens a task holds before it passes them on
@@ -340,12 +340,12 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     n-grams is at least 0.8. Null, empty and blank texts have no n-gram and are
     linked with nothing. Other columns are not read.
     """
-    rows = cut_lineage(_describe(docs, text).where("doc_id is not null"))
+    rows = settle(_describe(docs, text).where("doc_id is not null"))
     total = int(rows.agg(F.sum("n")).first()[0] or 0)
     shared = _shared_tokens(docs, text, 8 + total // HELD)
-    nodes = cut_lineage(rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")))
+    nodes = settle(rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")))
     able = nodes.join(shared, "node").where("5 * shared >= 4 * n").select("doc_id")
-    docs = cut_lineage(docs.select("doc_id", text).join(able, "doc_id"))
+    docs = settle(docs.select("doc_id", text).join(able, "doc_id"))
 
     common = _describe(docs, text).where("doc_id is null").groupBy("node").agg(F.sum("n").alias("n"))
     common = common.orderBy(F.desc("n"), "node").limit(COMMON).toPandas()

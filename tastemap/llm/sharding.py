@@ -89,7 +89,7 @@ def shard_by_bytes(records: DataFrame, major: str, minor: str, size: str, shards
     total = int(keys.agg(F.sum("_size")).first()[0] or 0)
     splitters, sizes = _splitters(keys, total, max(8 * shards, total // range_bytes))
     before = sizes["bytes"].cumsum().to_numpy() - sizes["bytes"].to_numpy()
-    owner = lambda at: np.minimum(at * shards // max(1, total), shards - 1).astype(int)
+    owner = lambda at: np.minimum(at * shards // max(1, total), shards - 1).astype(int)
     first, last = owner(before), owner(np.maximum(before, before + sizes["bytes"].to_numpy() - 1))
     parts = pd.DataFrame({"shard": first, "rows": sizes["rows"].to_numpy()})
     parts[["major", "minor"]] = np.concatenate([[[np.iinfo(np.int64).min] * 2], splitters])

@@ -82,8 +82,8 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", vect
     total, asked = vectors.select(F.count("*"), F.count_if(is_query)).first()
     blocks = max(1, -(-asked // query_block))
     shards = max(-(-total // shard_rows), vectors.sparkSession.sparkContext.defaultParallelism)
-    number = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    number = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = rows.where(is_query).select("vec_id", "packed", number(blocks, 1).alias("block"), every(shards).alias("shard"))
     right = rows.select(F.col("vec_id").alias("id"), F.col("packed").alias("vector"), every(blocks).alias("block"), number(shards, 2).alias("shard"))
 

@@ -18,8 +18,8 @@ SCHEMA = "doc_id bigint, text string, score string, shard int, ids string"  # th
 
 def texts() -> list[str | None]:
     rng = random.Random(3)
-    word = lambda: "".join(rng.choices("abcdeéñß", k=rng.randint(1, 7)))
-    line = lambda n: " ".join(word() for _ in range(n))
+    word = lambda: "".join(rng.choices("abcdeéñß", k=rng.randint(1, 7)))
+    line = lambda n: " ".join(word() for _ in range(n))
     base = [line(rng.randint(1, 80)) for _ in range(20)]
     long_ = "\n".join(line(40) for _ in range(200))
     near = [b.replace(b.split()[-1], "zz") for b in base[:10]]
