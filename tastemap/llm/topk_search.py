@@ -52,9 +52,9 @@ def tile_top(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vector
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for at in range(0, len(queries), rows := max(1, (1 << 22) // len(ids))):
         q, own = queries[at:at + rows], query_ids[at:at + rows, None] == ids[None, :]
-        if exact:  # score and position in one number, so that no two are equal
+        if exact:  # score and position in one number, so that no two are equal; own rows get the least one that can be negated
             score = (q @ vectors.T).astype(np.int64)
-            key = np.where(own, np.iinfo(np.int64).min, score * len(ids) + np.arange(len(ids))[::-1])
+            key = np.where(own, np.iinfo(np.int64).min + 1, score * len(ids) + np.arange(len(ids))[::-1])
             best = np.argpartition(-key, k, axis=1)[:, :k] if len(ids) > k else np.tile(np.arange(len(ids)), (len(q), 1))
         else:
             score = q.astype(object) @ vectors.T.astype(object)

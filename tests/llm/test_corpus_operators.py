@@ -154,6 +154,16 @@ def test_top_k_with_ties_and_odd_vectors(spark):
     assert topk_search.top_k(frame.where("false"), F.col("vec_id") % 10 == 0).count() == 0
 
 
+@pytest.mark.parametrize("copies", [1, 6])
+def test_top_k_fills_every_rank_from_a_single_shard(copies):
+    rng = np.random.default_rng(8)
+    ids = np.array([0] * copies + list(range(1, 30)))
+    vectors = rng.integers(-9, 10, (len(ids), 4)).astype(float)
+    got = topk_search.tile_top(ids[:1], vectors[:1], ids, vectors, 5).to_pylist()
+    best = sorted((-int(vectors[0] @ v), i) for i, v in zip(ids.tolist(), vectors, strict=True) if i)[:5]
+    assert sorted((-r["score"], r["vec_id"]) for r in got) == best
+
+
 def test_quality_and_toxicity_learn_and_score_odd_texts(docs, none):
     rng = random.Random(9)
     clean = [" ".join(rng.choices(["river", "stone", "cloud", "green", "walks", "slowly"], k=30)) + "." for _ in range(120)]
