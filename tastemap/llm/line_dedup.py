@@ -110,17 +110,17 @@ def _near(heads: DataFrame, worded: DataFrame) -> DataFrame:
     return settled.union(_verified(still.join(b, candidate).select(*names), sets))
 
 
-def repeated_lines(docs: DataFrame, text: str = "text", least_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """``doc_id``, ``n_lines`` and ``removed``, the numbers (from 0) of the lines to remove, for every document.
 
     A line goes when an earlier line, by ``doc_id`` and line number, has a word
     set with a Jaccard similarity of at least 0.8, whether or not that line goes
-    too. Upper and lower case count as equal. Lines of fewer than ``least_words``
-    distinct words always stay. Null texts have no lines. Other columns are not read.
+    too. Upper and lower case count as equal. Blank lines always stay. Null texts
+    have no lines. Other columns are not read.
     """
     lines = _lines(docs, text)
     worded = _worded(lines)
-    heads = settle(_heads(worded, _rarity(worded)).where(F.col("n") >= least_words))
+    heads = settle(_heads(worded, _rarity(worded)).where("n > 0"))
     near = _near(heads, worded)
 
     firsts = heads.select("key", "at").join(near.withColumn("near", F.lit(True)), "key", "left")

@@ -90,7 +90,7 @@ def test_repeated_lines(docs, none):
         expected[r.doc_id] = (len(lines), [])
         for number, line in enumerate(lines):
             words = set(re.split(r"[ \t\x0b\x0c\r]+", line.lower())) - {""}
-            if len(words) >= 5:
+            if words:
                 if any(5 * len(words & s) >= 4 * len(words | s) for s in seen):
                     expected[r.doc_id][1].append(number)
                 seen.append(words)
@@ -98,6 +98,14 @@ def test_repeated_lines(docs, none):
     assert line_dedup.repeated_lines(none).count() == 0
 
 
+def test_short_and_unspaced_lines_repeat_too(spark):
+    # Made-up pages: a menu, a notice in Chinese, blank lines, and four words that a fifth joins.
+    rows = [(1, "Home\n\nAbout us\n本网站的所有内容均受版权保护\none two three four"),
+            (2, "home\n\nus about\n本网站的所有内容均受版权保护\none two three four five\nabout them")]
+    got = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: (r.n_lines, r.removed) for r in got} == {1: (5, []), 2: (6, [0, 2, 3, 4])}
+
+
 def test_word_encoding_equals_the_library(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
