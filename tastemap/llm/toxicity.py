@@ -3,7 +3,8 @@
 Only whole documents are labelled, yet a toxic document is mostly harmless
 sentences. Each sentence gets a probability of its own from its hashed words
 and byte n-grams, and a document is toxic unless all its sentences are
-harmless (noisy-or). Training through that rule teaches the sentence scorer,
+harmless (noisy-or). Sentences without evidence count as harmless, however
+many there are, so that length alone makes no document toxic. Training through that rule teaches the sentence scorer,
 which then also says where the offence is.
 """
 
@@ -22,6 +23,7 @@ from tastemap.llm.labelled import training_sample
 
 GRAMS = (4, 5)
 BITS = 19
+DOUBT = 0.2  # sentences less likely toxic than this do not add to the score of their text
 STOPS = (33, 46, 63, 10)  # ! . ? and line feed end a sentence
 
 
@@ -98,6 +100,7 @@ def train_toxicity(texts: list[str], y: np.ndarray, steps: int = 3000, rate: flo
             ids = np.concatenate([rows[i][0] for i in pick])
             where = np.concatenate([rows[i][1] + b for i, b in zip(pick, base, strict=False)])
             p = 1 / (1 + np.exp(-(np.bincount(where, weight[ids], base[-1]) + bias)))
+            p[np.bincount(where, minlength=base[-1]) == 0] = 0  # no feature that speaks for toxicity
             safe = np.add.reduceat(np.log1p(-np.minimum(p, 1 - 1e-9)), base[:-1])
             toxic = np.maximum(-np.expm1(safe), 1e-9)
             slope = np.repeat(np.where(y[pick] == 1, -np.exp(safe) / toxic, 1.0), counts) * p
@@ -119,7 +122,7 @@ def train_toxicity(texts: list[str], y: np.ndarray, steps: int = 3000, rate: flo
 def toxicity_scores(model: ToxicityModel, column: pa.Array, features: SentenceFeatures, least: float = 0.5):
     """Noisy-or score of every text, and the byte ranges of its sentences that score ``least`` or more.
 
-    A text without a sentence has score 0.
+    A text without a sentence of at least ``DOUBT`` has score 0.
     """
     data, offsets = text_buffers(column)
     out, spans = np.zeros(len(column)), [[] for _ in range(len(column))]
@@ -134,9 +137,9 @@ def toxicity_scores(model: ToxicityModel, column: pa.Array, features: SentenceFe
             sums = np.concatenate([[0.0], np.cumsum(model.weight[ids], dtype=np.float64)])
             logit += sums[first[1:]] - sums[first[:-1]]
         p = 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
-        safe = np.concatenate([[0.0], np.cumsum(np.log1p(-np.minimum(p, 1 - 1e-12)))])
+        safe = np.concatenate([[0.0], np.cumsum(np.log1p(-np.minimum(np.where(p >= DOUBT, p, 0), 1 - 1e-12)))])
         at = np.searchsorted(edges, bounds)
-        out[i:j] = -np.expm1(np.minimum(safe[at[1:]] - safe[at[:-1]], 0))
+        out[i:j] = np.abs(np.expm1(np.minimum(safe[at[1:]] - safe[at[:-1]], 0)))
         for s in np.flatnonzero(p >= least):
             row = int(np.searchsorted(bounds, edges[s], side="right")) - 1
             spans[i + row].append({"start": int(edges[s] - bounds[row]), "end": int(edges[s + 1] - bounds[row]), "score": float(p[s])})

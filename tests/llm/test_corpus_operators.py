@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -179,7 +180,6 @@ def test_quality_and_toxicity_learn_and_score_odd_texts(docs, none):
     toxic = [t + " You grobnak fool. " + t for t in clean]  # an invented insult
     y = np.array([1] * 80 + [0] * 80)
     model = quality.train_quality(clean[:80] + poor[:80], y)
-    import pyarrow as pa
     scores = quality.quality_scores(model, pa.array(clean[80:] + poor[80:]), quality.SubwordFeatures())
     assert scores[:40].min() > 0.5 > scores[40:].max()
     harm = toxicity.train_toxicity(toxic[:80] + clean[:80], y)
@@ -192,6 +192,17 @@ def test_quality_and_toxicity_learn_and_score_odd_texts(docs, none):
     assert quality.score_quality(none, model).count() == toxicity.score_toxicity(none, harm).count() == 0
 
 
+def test_length_alone_makes_no_text_toxic():
+    rng = random.Random(4)
+    clean = lambda n: " ".join(f"{rng.choice(['Rivers', 'Stones', 'Clouds'])} {rng.choice(['move', 'rest', 'shine'])} slowly." for _ in range(n))
+    insult = " You grobnak fool. "  # invented
+    harm = toxicity.train_toxicity([clean(9) + insult + clean(9) for _ in range(80)] + [clean(18) for _ in range(80)], np.array([1] * 80 + [0] * 80))
+    long_ = clean(100_000)
+    scores, spans = toxicity.toxicity_scores(harm, pa.array([long_, long_ + insult + long_]), toxicity.SentenceFeatures())
+    assert scores[0] < 0.01 and scores[1] > 0.7
+    assert not spans[0] and len(spans[1]) == 1
+
+
 def test_main_text_on_held_out_layouts(spark):
     model = main_text.train_blocks(labelled_pages())
     right = total = 0
