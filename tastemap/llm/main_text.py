@@ -65,6 +65,8 @@ def blocks(page: str) -> list[Block]:
             break
         at, (closing, tag, rest) = found.end(), found.groups()
         tag = (tag or "").lower()
+        if tag == "svg" and rest.endswith("/>"):
+            continue
         if tag in HIDDEN and not closing:
             end = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)

@@ -217,3 +217,8 @@ def test_main_text_on_held_out_layouts(spark):
     frame = spark.createDataFrame([(1, html), (2, None), (3, ""), (4, "<<>")], "page_id int, html string")
     got = {r.page_id: r.text for r in main_text.extract_main_text(frame, model).collect()}
     assert got[1] == "A & B One two, three four. Five and some more words." and got[2] == got[3] == ""
+
+
+def test_text_after_a_self_closed_icon_stays():
+    page = "<p>One <svg class='icon'/>two</p><p>Three <svg><path d='M0'/></svg>four</p><p><svg/>Five</p>"
+    assert [b.text for b in main_text.blocks(page)] == ["One two", "Three four", "Five"]
