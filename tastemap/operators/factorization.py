@@ -80,7 +80,7 @@ TOPN_SCHEMA = T.StructType(
 def _topn_kernel(n: int, clip=None):
     def run(user_rows: pd.DataFrame, item_rows: pd.DataFrame) -> pd.DataFrame:
         if user_rows.empty or item_rows.empty:
-            return pd.DataFrame({c: [] for c in TOPN_SCHEMA.fieldNames()})
+            return pd.DataFrame({c: pd.Series([], dtype=t) for c, t in zip(TOPN_SCHEMA.fieldNames(), ("int64", object, object, "float64"))})
         item_rows = item_rows.sort_values("item_id", kind="stable").reset_index(drop=True)
         q = np.stack(item_rows["factors"].to_numpy())
         # A NULL bias makes a biased score NULL, as in SQL arithmetic (NaN here).

@@ -1,9 +1,8 @@
 """Defined results where thresholds leave no rating, and for odd ids. All rows are made up for the tests."""
 
-import pytest
-
-from tastemap.operators import cleaning
+from tastemap.operators import cleaning, factorization
 from tastemap.plans import evaluation_jobs, factor_jobs, knn_jobs, training_jobs
+from tastemap.plans.cleaning_jobs import clean
 from tastemap.sources.tables import read_clean_ratings_csv, write_ratings_csv
 
 NONE_LEFT = {"min_user": 10**6, "min_item": 10**6}
@@ -43,9 +42,32 @@ def test_kcore_runs_until_nothing_changes(spark):
     assert {(r.user_id, r.item_id) for r in cleaning.kcore_ratings(frame, 2, 2).collect()} == {(u, i) for u, i, _, _ in square}
 
 
-@pytest.mark.parametrize("n", [10])
-def test_baseline_lists_reach_every_reviewer_of_the_audience(spark, sf001, n):
-    lists = training_jobs.mf_baseline_recommend_job(spark, sf001, n=n, min_user=20, min_item=20)
+def test_baseline_lists_reach_every_reviewer_of_the_audience(spark, sf001):
+    n, thresholds = 10, {"min_user": 20, "min_item": 20}
+    lists = training_jobs.mf_baseline_recommend_job(spark, sf001, n=n, **thresholds)
+    got = {r.user_id: r["count"] for r in lists.groupBy("user_id").count().collect()}
+    ratings = clean(spark, sf001, **thresholds)
+    products = ratings.select("item_id").distinct().count()
+    rated = {r.user_id: r["count"] for r in ratings.groupBy("user_id").count().collect()}
     audience = spark.read.parquet(f"{sf001}/audience.parquet").where("user_id is not null").select("user_id").distinct()
-    assert {r["count"] for r in lists.groupBy("user_id").count().collect()} <= {n}
-    assert lists.select("user_id").distinct().count() == audience.count()
+    assert got == {r.user_id: min(n, products - rated.get(r.user_id, 0)) for r in audience.collect()}
+
+
+def test_no_ratings_or_known_reviewers_give_no_lists(spark, sf001):
+    assert training_jobs.mf_baseline_recommend_job(spark, sf001, **NONE_LEFT).count() == 0
+    models, users, items = factor_jobs.saved_models(spark, sf001)
+    stranger = spark.createDataFrame([("nobody we know",), (None,)], "user_id string")
+    assert factorization.recommend(models, users, items, stranger).count() == 0
+
+
+def test_models_of_very_different_size_share_a_run(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "USERS_PER_CHUNK", 8)
+    models = spark.createDataFrame([(1, "plain", 1, None), (2, "plain", 1, None)], "model_id long, kind string, n_factors int, mu double")
+    users = spark.createDataFrame([(1, f"u{i}", [1.0], None) for i in range(60)] + [(2, "u0", [-1.0], None)],
+                                  "model_id long, user_id string, factors array<double>, bias double")
+    items = spark.createDataFrame([(m, f"i{i}", [float(i)], None) for m in (1, 2) for i in range(4)],
+                                  "model_id long, item_id string, factors array<double>, bias double")
+    lists = factorization.recommend(models, users, items, users.select("user_id"), n=2)
+    assert {(r.model_id, r.rank, r.item_id, r.score) for r in lists.where("user_id = 'u0'").collect()} == {
+        (1, 1, "i3", 3.0), (1, 2, "i2", 2.0), (2, 1, "i0", 0.0), (2, 2, "i1", -1.0)}
+    assert lists.count() == 2 * 61
