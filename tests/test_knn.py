@@ -23,10 +23,10 @@ def small(spark):
     return spark.createDataFrame(SMALL, "user_id string, item_id string, rating double, ts long")
 
 
-@pytest.mark.parametrize("tiling", [dict(), dict(block_items=2, rows_per_tile=4), dict(block_items=2, hot_user_rows=2), dict(hot_user_rows=1)])
-def test_cosines_on_small_table(spark, small, tiling):
-    k1 = {(r.item_id, r.neighbor_id): r.sim for r in similarity.item_cosine(small, **tiling).collect()}
-    k7 = {(r.item_id, r.neighbor_id): r.sim for r in similarity.item_cosine_corated(small, **tiling).collect()}
+@pytest.mark.parametrize("bounds", [dict(), dict(part_items=2), dict(part_items=1), dict(pending_pairs=1, held_pairs=1), dict(pending_pairs=3)])
+def test_cosines_on_small_table(spark, small, bounds):
+    k1 = {(r.item_id, r.neighbor_id): r.sim for r in similarity.item_cosine(small, **bounds).collect()}
+    k7 = {(r.item_id, r.neighbor_id): r.sim for r in similarity.item_cosine_corated(small, **bounds).collect()}
     expected = {("A", "B"): (0.575720, 0.996241), ("A", "C"): (0.595238, 0.765705), ("A", "D"): (0.573068, 1.0),
                 ("A", "E"): (0.092582, 1.0), ("B", "C"): (0.425532, 0.707107), ("B", "D"): (0.602475, 0.689655),
                 ("B", "E"): (0.648886, 1.0), ("C", "D"): (0.057307, 1.0), ("C", "E"): (0.586353, 0.745241),
@@ -125,10 +125,21 @@ def test_odd_rows_match_reference(spark, odd, name, fn):
 def test_hot_reviewer_split_matches_reference(spark, sf001):
     from tastemap.plans.cleaning_jobs import clean
     ratings = clean(spark, sf001, 5, 5)
-    df = similarity.item_cosine(ratings, block_items=256, hot_user_rows=10)
+    df = similarity.item_cosine(ratings, part_items=7, pending_pairs=1000)
     assert assert_same(df, sf001, "item_cosine", **P) > 0
 
 
+def test_what_is_shuffled_follows_the_distinct_pairs(spark):
+    # Made-up reviewers: ten times as many with the same eight products send no more rows.
+    def sent(reviewers):
+        rows = [(f"u{u}", f"i{i}", 3.0) for u in range(reviewers) for i in range(8)]
+        values = spark.createDataFrame(rows, "user_id string, item_id string, v double")
+        return similarity.pair_sums(values).withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+
+    for reviewers in (100, 1000):
+        assert {r["count"] for r in sent(reviewers)} == {8 * 7 // 2}
+
+
 def test_basic_recommend_with_small_probe_chunks(spark, sf001, monkeypatch):
     monkeypatch.setattr(knn, "PROBE_CHUNK", 3)
     assert assert_same(kj.knn_basic_recommend_job(spark, sf001, **P), sf001, "knn_basic_recommend", **P) > 0
