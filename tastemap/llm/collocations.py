@@ -25,8 +25,8 @@ from tastemap.session import cut_lineage
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 WINDOW = 1 << 20  # bytes of text hashed at once
-HELD = 1 << 20  # words a task holds before it passes their n-grams on
-RANGE_BYTES = 1 << 24  # text behind the n-grams of one prefix range
+HELD = 3 << 18  # words a task holds before it passes their n-grams on
+RANGE_BYTES = 1 << 23  # text behind the n-grams of one prefix range
 SAMPLE = 64  # one document in so many tells where prefix ranges begin
 ASKED = 1 << 17  # phrases, or questions about phrases, that one task looks up
 CODE = np.uint64(21)  # bits of each word's hash in a sort key
@@ -146,7 +146,7 @@ def _by_language(batch: pa.RecordBatch, streams: dict[str, WordStream]) -> Itera
 def _splitters(texts: DataFrame) -> np.ndarray:
     """Sort keys at which prefix ranges begin, so that each holds about the same number of n-grams.
 
-    One number per 16 MB of text; only the balance of the ranges rests on the sample.
+    One number per 8 MB of text; only the balance of the ranges rests on the sample.
     """
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         streams: dict[str, WordStream] = {}
