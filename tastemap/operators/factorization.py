@@ -5,7 +5,8 @@ A model is three tables: ``models`` (model_id, kind, n_factors, mu, ...),
 ``users`` and ``items`` (model_id, id, factors array<double>, bias). Scoring
 pairs is two equi-joins and an array dot product. Top-N lists over the whole
 catalogue are computed per (item block, user chunk) with one matrix product
-and a partial top-N per group, then merged by a windowed limit.
+and a partial top-N per group. Items are visited from the longest factor lists
+down, and a user stops where no shorter one can reach their list any more.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tastemap.functions.columns import dot, score_stars
+from tastemap.session import cut_lineage
 
 KINDS = ("plain", "biased")
 ITEMS_PER_BLOCK = 4096
@@ -105,22 +107,68 @@ def _topn_kernel(n: int, clip=None):
                 excluded[r, cols] = True
         keyed[excluded] = -np.inf
         take = min(n, len(ids))
-        order = np.argsort(-keyed, axis=1, kind="stable")[:, :take]
-        out_rows = np.repeat(np.arange(len(user_rows)), take)
-        out_cols = order.reshape(-1)
+        # Everything that ties with the last place is kept until ties are settled by item id.
+        last = np.partition(keyed, len(ids) - take, axis=1)[:, len(ids) - take]
+        out_rows, out_cols = np.nonzero(keyed >= last[:, None])
+        order = np.lexsort((out_cols, -keyed[out_rows, out_cols], out_rows))
+        out_rows, out_cols = out_rows[order], out_cols[order]
+        place = np.arange(len(out_rows)) - np.searchsorted(out_rows, np.arange(len(user_rows)))[out_rows]
+        out_rows, out_cols = out_rows[place < take], out_cols[place < take]
         valid = ~excluded[out_rows, out_cols]
+        out_rows, out_cols = out_rows[valid], out_cols[valid]
+        # Summed again pair by pair, as the last digits of a matrix product depend on its shape.
+        score = (p[out_rows] * q[out_cols]).sum(axis=1)
+        score = np.where(biased[out_rows], score + offset[out_rows] + bi[out_cols], score)
         return pd.DataFrame(
             {
-                "model_id": user_rows["model_id"].to_numpy()[out_rows][valid],
-                "user_id": user_rows["user_id"].to_numpy()[out_rows][valid],
-                "item_id": ids[out_cols][valid],
-                "score": scores[out_rows, out_cols][valid],
+                "model_id": user_rows["model_id"].to_numpy()[out_rows],
+                "user_id": user_rows["user_id"].to_numpy()[out_rows],
+                "item_id": ids[out_cols],
+                "score": score if clip is None else np.clip(score, clip[0], clip[1]),
             }
         )
 
     return run
 
 
+def _reach(factors: F.Column, bias: F.Column) -> F.Column:
+    """Length of a factor list with its bias appended."""
+    return F.sqrt(F.aggregate(factors, F.coalesce(bias * bias, F.lit(0.0)), lambda total, x: total + x * x))
+
+
+def item_blocks(items: DataFrame) -> list[tuple[int, int, int, int, float]]:
+    """``model_id, level, parts, stage, reach`` of the classes of items with factor lists of similar length.
+
+    ``reach`` is the greatest length in the class, ``parts`` the number of blocks
+    it is cut into. Longer classes come in earlier stages; each stage holds a few
+    times the items of all before it. At most 256 short rows per model.
+    """
+    found = items.groupBy("model_id", "level").agg(F.count(F.lit(1)).alias("n"), F.max("reach").alias("reach")).orderBy("model_id", "level").collect()
+    out, before = [], {}
+    for row in found:
+        stage = int(math.log(1 + before.get(row.model_id, 0) // ITEMS_PER_BLOCK, 4)) + (before.get(row.model_id, 0) >= ITEMS_PER_BLOCK)
+        out.append((row.model_id, row.level, math.ceil(row.n / ITEMS_PER_BLOCK), stage, row.reach))
+        before[row.model_id] = before.get(row.model_id, 0) + row.n
+    return out
+
+
+def visits(users: DataFrame, blocks: DataFrame, clip: tuple[float, float] | None = None) -> DataFrame:
+    """``users`` once per block in which an item may still enter their list.
+
+    By the Cauchy-Schwarz inequality no score in a block exceeds the user's own
+    terms plus the product of both lengths. ``least`` is the score a user's last
+    listed item has; null while the list is not full.
+    """
+    biased = F.col("kind") == "biased"
+    length = F.when(biased, _reach(F.col("factors"), F.lit(1.0))).otherwise(_reach(F.col("factors"), F.lit(0.0)))
+    most = F.when(biased, F.col("mu") + F.col("bias")).otherwise(F.lit(0.0)) + length * F.col("reach")
+    slack = F.lit(2 * 10.0**-SCORE_DIGITS) + F.lit(1e-9) * F.abs(most)  # scores are compared after rounding
+    most = most + slack if clip is None else F.greatest(F.lit(float(clip[0])), F.least(F.lit(float(clip[1])), most + slack))
+    open_ = F.col("least").isNull() | most.isNull() | F.isnan(most) | (most >= F.col("least"))
+    parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    return users.join(F.broadcast(blocks), on="model_id").where(open_).select(*users.columns, "level", parts)
+
+
 def recommend(
     models: DataFrame,
     users: DataFrame,
@@ -136,54 +184,55 @@ def recommend(
     ``seen`` items when given (``user_id, item_id``). With ``clip`` the
     scores are clipped to that range before ranking.
 
-    Items of a model are cut into blocks of about :data:`ITEMS_PER_BLOCK` and
-    users into chunks of about :data:`USERS_PER_CHUNK`; each (block, chunk)
-    group is one matrix product with a partial top-``n``. Seen items travel
-    with the user row, split per item block, so no list grows beyond a block.
+    Items are cut into blocks of similar factor length and about
+    :data:`ITEMS_PER_BLOCK` items, users into chunks of about
+    :data:`USERS_PER_CHUNK`; each (block, chunk) group is one matrix product with a
+    partial top-``n``. After each stage of blocks only users go on whose list a
+    shorter item can still enter, and only to the blocks that hold such items.
+    Seen items travel with the user row, split per item block.
     """
+    spark = items.sparkSession
     meta = models_of_kind(models, kinds)
     wanted = audience.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    uf = users.join(wanted, on="user_id").join(meta, on="model_id")
-    itf = items.join(meta.select("model_id"), on="model_id")
-
-    n_items = itf.groupBy("model_id").count().agg(F.max("count")).first()[0] or 0
-    n_users = uf.count()
-    blocks = max(1, math.ceil(n_items / ITEMS_PER_BLOCK))
-    chunks = max(1, math.ceil(n_users / USERS_PER_CHUNK))
-    block_of = lambda c: F.pmod(F.xxhash64(c), F.lit(blocks)).cast("int")
-
-    user_rows = uf.select(
-        "model_id", "user_id", "kind", "mu", "factors", "bias",
-        F.pmod(F.xxhash64("user_id"), F.lit(chunks)).cast("int").alias("chunk"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-    )
+    uf = users.join(wanted, on="user_id").join(meta, on="model_id").select("model_id", "user_id", "kind", "mu", "factors", "bias")
+    level = F.greatest(F.lit(-128), F.least(F.lit(127), F.floor(-4 * F.log2(F.greatest(F.col("reach"), F.lit(1e-30)))))).cast("int")
+    itf = items.join(meta.select("model_id"), on="model_id").select("model_id", "item_id", "factors", "bias")
+    itf = itf.withColumn("reach", _reach(F.col("factors"), F.col("bias"))).withColumn("level", level)
+    classes = item_blocks(itf)
+    known = spark.createDataFrame(classes, "model_id long, level int, parts int, stage int, reach double")
+    chunks = max(1, math.ceil(uf.count() / USERS_PER_CHUNK))
+    uf = uf.withColumn("chunk", F.pmod(F.xxhash64("user_id"), F.lit(chunks)).cast("int"))
+    placed = itf.drop("reach").join(F.broadcast(known.drop("reach")), on=["model_id", "level"]).withColumn(
+        "part", F.pmod(F.xxhash64("item_id"), F.col("parts")).cast("int"))
+    block = ["model_id", "level", "part"]
     if seen is not None:
-        seen_blocks = (
-            seen.join(wanted, on="user_id")
-            .select("user_id", "item_id", block_of("item_id").alias("block"))
-            .groupBy("user_id", "block")
-            .agg(F.collect_list("item_id").alias("seen"))
-        )
-        user_rows = user_rows.join(seen_blocks, on=["user_id", "block"], how="left")
-    else:
-        user_rows = user_rows.withColumn("seen", F.lit(None).cast("array<string>"))
-    # Fresh aliases: users and items may come from one trained factor table,
-    # and the two cogrouped sides must not share attribute identities.
-    item_rows = itf.select(
-        *[F.col(c).alias(c) for c in ("model_id", "item_id", "factors", "bias")], block_of("item_id").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"),
-    )
-    partial = (
-        user_rows.groupBy("model_id", "block", "chunk")
-        .cogroup(item_rows.groupBy("model_id", "block", "chunk"))
-        .applyInPandas(_topn_kernel(n, clip), TOPN_SCHEMA)
-    )
-    w = Window.partitionBy("model_id", "user_id").orderBy(F.round("score", SCORE_DIGITS).desc(), F.col("item_id").asc())
-    return (
-        partial.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= n)
-        .select("model_id", "user_id", "rank", "item_id", "score", score_stars("score").alias("stars"))
-    )
+        in_blocks = seen.join(wanted, on="user_id").join(placed.select("item_id", *block), on="item_id")
+        in_blocks = in_blocks.groupBy("user_id", *block).agg(F.collect_list("item_id").alias("seen"))
+
+    best = Window.partitionBy("model_id", "user_id").orderBy(F.round("score", SCORE_DIGITS).desc(), F.col("item_id").asc())
+    lists = None
+    stages = 1 + max((stage for *_, stage, _ in classes), default=0)
+    for stage in range(stages):
+        if lists is None:
+            going = uf.withColumn("least", F.lit(None).cast("double"))
+        else:
+            full = lists.groupBy("model_id", "user_id").agg(F.when(F.count("score") >= n, F.min("score")).alias("least"))
+            going = uf.join(full, on=["model_id", "user_id"], how="left")
+        user_rows = visits(going, known.where(F.col("stage") == stage), clip)
+        if seen is not None:
+            user_rows = user_rows.join(in_blocks, on=["user_id", *block], how="left")
+        else:
+            user_rows = user_rows.withColumn("seen", F.lit(None).cast("array<string>"))
+        # Fresh aliases: users and items may come from one trained factor table,
+        # and the two cogrouped sides must not share attribute identities.
+        item_rows = placed.where(F.col("stage") == stage).select(
+            *[F.col(c).alias(c) for c in ("item_id", "factors", "bias", *block)], F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
+        found = user_rows.groupBy(*block, "chunk").cogroup(item_rows.groupBy(*block, "chunk")).applyInPandas(_topn_kernel(n, clip), TOPN_SCHEMA)
+        found = found if lists is None else lists.drop("rank").unionByName(found)
+        lists = found.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= n)
+        if stage < stages - 1:
+            lists = cut_lineage(lists)
+    return lists.select("model_id", "user_id", "rank", "item_id", "score", score_stars("score").alias("stars"))
 
 
 # ---------------------------------------------------------------- model folders
