@@ -24,9 +24,8 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
 
 
 def _worded(lines: DataFrame) -> DataFrame:
-    """The lines with the hashes of their distinct words as ``words``."""
-    hashed = F.transform(F.array_remove(F.split("line", r"\s+"), ""), lambda w: F.hash(w))
-    return lines.withColumn("words", F.array_distinct(hashed))
+    """The lines with their distinct words as ``words``."""
+    return lines.withColumn("words", F.array_distinct(F.array_remove(F.split("line", r"\s+"), "")))
 
 
 def _rarity(lines: DataFrame) -> Column:
@@ -35,7 +34,7 @@ def _rarity(lines: DataFrame) -> Column:
     The array has a fixed size and holds logarithms. Words that share a counter
     look more common than they are, which costs time but no match.
     """
-    seen = lines.select(F.explode("words").alias("w")).groupBy(F.pmod("w", F.lit(COUNTERS)).alias("i")).agg(F.count("*").alias("n"))
+    seen = lines.select(F.explode("words").alias("w")).select(F.xxhash64("w").alias("w")).groupBy(F.pmod("w", F.lit(COUNTERS)).alias("i")).agg(F.count("*").alias("n"))
     level = ["0"] * COUNTERS
     for row in seen.select("i", F.round(8 * F.log2(F.col("n") + 1)).cast("int").alias("level")).toLocalIterator():
         level[row.i] = str(row.level)
@@ -48,15 +47,15 @@ def _heads(lines: DataFrame, rarity: Column) -> DataFrame:
     The sketch has a bit for each of 64 classes of words, set if the line has an odd number of the class.
     """
     def flip(sketch: Column, word: Column) -> Column:
-        return sketch.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(word, F.lit(64))))
+        return sketch.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(word, F.lit(64)).cast("int")))
 
     def rank(word: Column) -> Column:
-        level = F.element_at(rarity, F.pmod(word, F.lit(COUNTERS)) + 1)
-        return F.shiftleft(level, 32).bitwiseOR(word.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+        level = F.element_at(rarity, (F.pmod(word, F.lit(COUNTERS)) + 1).cast("int"))
+        return F.shiftleft(level, 32).bitwiseOR(word.bitwiseAND(F.lit(0xFFFFFFFF)))  # words that look alike here are told apart when pairs are verified
 
-    n = F.size("words")
-    prefix = F.slice(F.sort_array(F.transform("words", rank)), 1, n - F.ceil(n * 4 / 5).cast("int") + 1)
-    sketch = F.aggregate("words", F.lit(0).cast("long"), flip)
+    n, hashes = F.size("words"), F.transform("words", lambda w: F.xxhash64(w))
+    prefix = F.slice(F.sort_array(F.transform(hashes, rank)), 1, n - F.ceil(n * 4 / 5).cast("int") + 1)
+    sketch = F.aggregate(hashes, F.lit(0).cast("long"), flip)
     content = F.struct(n.alias("n"), sketch.alias("sketch"), prefix.alias("prefix"))
     rows = lines.select("key", F.struct("doc_id", "line_no").alias("at"), content.alias("content"))
     return rows.groupBy("key").agg(F.min("at").alias("at"), F.first("content").alias("content")).select("key", "at", "content.*")
@@ -131,6 +130,14 @@ def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
         "doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
 
 
+def without_repeated_lines(docs: DataFrame, found: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with the lines that :func:`repeated_lines` ``found`` taken out of ``text``; null texts stay null."""
+    removed = found.select(F.col("doc_id").alias("_doc"), F.col("removed").alias("_removed"))
+    kept = F.filter(F.split(text, "\n"), lambda line, number: ~F.array_contains("_removed", number))
+    cleaned = docs.join(removed, F.col("doc_id") == F.col("_doc"), "left").withColumn(text, F.when(F.size("_removed") > 0, F.array_join(kept, "\n")).otherwise(F.col(text)))
+    return cleaned.select(docs.columns)
+
+
 def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Find the lines of the documents of ``folder`` that repeat earlier ones."""
     return repeated_lines(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -107,6 +107,14 @@ def test_short_and_unspaced_lines_repeat_too(spark):
     assert {r.doc_id: (r.n_lines, r.removed) for r in got} == {1: (5, []), 2: (6, [0, 2, 3, 4])}
 
 
+def test_lines_of_colliding_words_stay_and_cleaned_texts_come_out(spark):
+    # The first two made-up words have the same 32-bit hash.
+    docs = spark.createDataFrame([(1, "w254943\nsame line here"), (2, "w267111\nSAME line  here\nlast"), (3, None)], "doc_id bigint, text string")
+    found = line_dedup.repeated_lines(docs)
+    assert {r.doc_id: r.removed for r in found.collect()} == {1: [], 2: [1], 3: []}
+    assert {tuple(r) for r in line_dedup.without_repeated_lines(docs, found).collect()} == {(1, "w254943\nsame line here"), (2, "w267111\nlast"), (3, None)}
+
+
 def test_word_encoding_equals_the_library(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
