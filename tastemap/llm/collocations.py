@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastemap.llm.bytehash import ByteHasher, mix, text_buffers
+from tastemap.llm.bytehash import ByteHasher, chunks, mix, text_buffers
 from tastemap.llm.count_transducer import END, CountTransducer, union
 from tastemap.llm.written import settle
 from tastemap.operators.ranking import key_rank
@@ -25,7 +25,7 @@ from tastemap.session import cut_lineage
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 WINDOW = 1 << 20  # bytes of text hashed at once
-HELD = 3 << 18  # words a task holds before it passes their n-grams on
+HELD = 1 << 19  # words a task holds, of all languages, before it passes n-grams on
 RANGE_BYTES = 1 << 23  # text behind the n-grams of one prefix range
 SAMPLE = 64  # one document in so many tells where prefix ranges begin
 ASKED = 1 << 17  # phrases, or questions about phrases, that one task looks up
@@ -134,13 +134,15 @@ def _unpack(row: dict) -> CountTransducer:
 def _by_language(batch: pa.RecordBatch, streams: dict[str, WordStream]) -> Iterator[tuple[str, WordStream]]:
     """Feed the texts to the stream of their language; yields that stream after every window."""
     data, offsets = text_buffers(batch.column(1))
-    raw, texts = data.tobytes(), defaultdict(list)
-    for lang, i, j in zip(batch.column(0).to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-        texts[lang].append(raw[i:j])
-    for lang, found in texts.items():
-        stream = streams.setdefault(lang, WordStream())
-        for _ in stream.read(b"\n".join(found)):
-            yield lang, stream
+    langs = batch.column(0).to_pylist()
+    for first, last in chunks(offsets, WINDOW):
+        texts = defaultdict(list)
+        for row in range(first, last):
+            texts[langs[row]].append(data[offsets[row]:offsets[row + 1]].tobytes())
+        for lang, found in texts.items():
+            stream = streams.setdefault(lang, WordStream())
+            for _ in stream.read(b"\n".join(found)):
+                yield lang, stream
 
 
 def _splitters(texts: DataFrame) -> np.ndarray:
@@ -159,7 +161,7 @@ def _splitters(texts: DataFrame) -> np.ndarray:
 
         for batch in batches:
             for _, stream in _by_language(batch, streams):
-                if stream.size > HELD:
+                if sum(s.size for s in streams.values()) > HELD:
                     yield sampled(stream, False)
         for stream in streams.values():
             yield sampled(stream, True)
@@ -208,7 +210,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
 
         for batch in batches:
             for language, stream in _by_language(batch, streams):
-                if stream.size > HELD:
+                if sum(s.size for s in streams.values()) > HELD:
                     yield packed(language, stream, False)
         for language, stream in streams.items():
             yield packed(language, stream, True)
