@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemap.functions.columns import score_stars
+from tastemap.operators.ranking import key_rank
 from tastemap.operators.similarity import item_cosine
+from tastemap.session import cut_lineage
 
 SIM_DIGITS = 9
 SCORE_DIGITS = 6
@@ -225,6 +227,34 @@ def knn_recommend_full(ratings: DataFrame, cosine: DataFrame, users: DataFrame,
     return _top_n(scored, n, order).select(*RECOMMENDATION_COLUMNS)
 
 
+def fill_up(lists: DataFrame, users: DataFrame, rated: DataFrame, n: int = 10) -> DataFrame:
+    """``lists`` (``user_id, rank, item_id, score``) filled up to ``n`` items with the most rated ones.
+
+    ``rated`` (``user_id, item_id``) says what is popular, ties by item id, and what
+    a user already knows. Returns a row per user and rank with its ``source``,
+    ``personal`` or ``popular``. Users are never paired with the catalogue: where a
+    user's known items lie in the popular order tells how far down it they have to go.
+    """
+    counted = rated.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n")).select(F.struct((-F.col("_n")).alias("n"), "item_id").alias("key"))
+    popular = cut_lineage(key_rank(counted, "key", pos_col="place").select("place", "key.item_id"))
+    own = lists.select("user_id", "rank", "item_id", F.lit("personal").alias("source"), "score")
+    known = rated.join(users, on="user_id", how="left_semi").select("user_id", "item_id").unionByName(own.select("user_id", "item_id")).distinct()
+    known = cut_lineage(known.join(popular, on="item_id").select("user_id", "place"))
+
+    listed = own.groupBy("user_id").agg(F.count(F.lit(1)).alias("listed"))
+    people = users.join(listed, on="user_id", how="left").select("user_id", F.coalesce("listed", F.lit(0)).alias("listed"))
+    # A known item is passed on the way down if fewer free ones than are wanted lie above it.
+    above = F.col("place") - F.row_number().over(Window.partitionBy("user_id").orderBy("place")) + 1
+    passed = known.withColumn("above", above).join(people, on="user_id").where(F.col("above") < n - F.col("listed"))
+    passed = passed.groupBy("user_id").agg(F.count(F.lit(1)).alias("passed"))
+    down = F.sequence(F.lit(0).cast("long"), n - F.col("listed") + F.coalesce("passed", F.lit(0)) - 1)
+    open_ = people.where(F.col("listed") < n).join(passed, on="user_id", how="left").select("user_id", "listed", F.explode(down).alias("place"))
+    free = open_.join(known, on=["user_id", "place"], how="left_anti").join(popular, on="place")
+    rank = F.col("listed") + F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
+    rest = free.select("user_id", rank.cast("int").alias("rank"), "item_id", F.lit("popular").alias("source"), F.lit(None).cast("double").alias("score"))
+    return own.unionByName(rest)
+
+
 def _clip(c):
     return F.least(F.lit(5.0), F.greatest(F.lit(1.0), c))
 
@@ -306,8 +336,6 @@ def knn_basic_recommend(ratings: DataFrame, corated: DataFrame, users: DataFrame
 
 
 def _catalogue_codes(ratings: DataFrame) -> DataFrame:
-    from tastemap.operators.ranking import key_rank
-
     return key_rank(ratings.select("item_id").distinct(), "item_id", pos_col="idx").select(
         F.col("idx").cast("int").alias("idx"), "item_id"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemap.operators import factorization as fm
 from tastemap.operators import metrics, splits
+from tastemap.operators.segments import segment_lists, usable
 from tastemap.plans.cleaning_jobs import DEFAULT_MIN_ITEM, DEFAULT_MIN_USER, clean
 from tastemap.session import cut_lineage, new_output_path
 from tastemap.sources.tables import read_table
@@ -56,6 +57,20 @@ def save_load_mf_model_job(spark: SparkSession, folder: str, output: str | None
     return fm.model_rows(*fm.load_models(spark, path))
 
 
+def segment_reviewers_job(spark: SparkSession, folder: str, segments: int = 8, seed: int = 0) -> DataFrame:
+    """Reviewers of each saved model in ``segments`` groups of similar factor lists.
+
+    ``distance`` is that to the mean list of the reviewer's segment. A list of the
+    wrong length, or with a null or non-finite entry, joins no segment.
+    """
+    models, users, _ = saved_models(spark, folder)
+    lists = users.join(F.broadcast(models.select("model_id", "n_factors")), on="model_id")
+    lists = cut_lineage(lists.select("model_id", "user_id", "factors", usable(F.col("factors"), F.col("n_factors")).alias("good")))
+    found = segment_lists(lists.where("good").drop("good"), segments, seed).select("model_id", "user_id", "segment", "distance")
+    none = lists.where("not good").select("model_id", "user_id", F.lit(None).cast("int").alias("segment"), F.lit(None).cast("double").alias("distance"))
+    return found.unionByName(none)
+
+
 def mf_init_job(spark, folder, k=20, seed=0, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM) -> DataFrame:
     """Seeded initial factors, zero biases and the mean rating of the clean ratings."""
     return fm.init_factors(clean(spark, folder, min_user, min_item), k, seed)

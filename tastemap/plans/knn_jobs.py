@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.operators import cleaning, encoding, knn, similarity, splits
-from tastemap.plans.cleaning_jobs import DEFAULT_MIN_ITEM, DEFAULT_MIN_USER, clean
-from tastemap.session import new_output_path
+from tastemap.plans.cleaning_jobs import DEFAULT_MIN_ITEM, DEFAULT_MIN_USER, clean, dedupe_ratings_job
+from tastemap.session import cut_lineage, new_output_path
 from tastemap.sources.tables import read_table
 
 
@@ -140,6 +140,23 @@ def knn_basic_recommend_job(spark, folder, k=20, n=10, min_user=DEFAULT_MIN_USER
     return knn.knn_basic_recommend(ratings, corated, _audience(spark, folder), k, n)
 
 
+def recommend_whole_audience_job(
+    spark: SparkSession, folder: str, k=20, n=10, min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM, output: str | None = None,
+) -> DataFrame:
+    """A full list of ``n`` products for everyone in the audience, new reviewers too.
+
+    First come the products that the neighbour model recommends, then the most
+    rated products of all deduplicated ratings that the reviewer does not know yet.
+    The lists are written to ``output``.
+    """
+    rated = cut_lineage(dedupe_ratings_job(spark, folder).select("user_id", "item_id"))
+    users = _audience(spark, folder)
+    personal = cut_lineage(knn.knn_recommend(_model(spark, folder, k, min_user, min_item), users, n).select("user_id", "rank", "item_id", "score"))
+    path = output or new_output_path(spark, "audience_lists")
+    knn.fill_up(personal, users, rated, n).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def score_from_saved_knn_job(
     spark: SparkSession, folder: str, model: str | None = None, k: int = 20, n: int = 10,
     min_user=DEFAULT_MIN_USER, min_item=DEFAULT_MIN_ITEM, output: str | None = None,

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tastemap.sources.quoted_lines import csv_records
+
 # The four fields of one export line, by position.
 LINE_FIELDS = ("user_id", "item_id", "rating", "ts")
 
@@ -46,16 +48,12 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headerless four-field export file (or folder) with an all-text schema.
 
     Fields are taken by position. Quoted fields may hold commas, doubled quotes
-    and line breaks, so one file is read by one task; cut large exports into
-    several files. The null-token step decides what counts as missing.
+    and line breaks; even so, one large file is read by many tasks (see
+    ``quoted_lines``). The null-token step decides what counts as missing.
     """
-    return (
-        spark.read.option("header", "false")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .schema(RAW_LINE_SCHEMA)
-        .csv(path)
-    )
+    record = csv_records(spark, path)
+    parsed = F.from_csv("record", RAW_LINE_SCHEMA.simpleString().removeprefix("struct<").removesuffix(">").replace(":", " "), {"escape": '"'})
+    return record.where(F.length("record") > 0).select(parsed.alias("line")).select("line.*")
 
 
 def write_ratings_csv(ratings: DataFrame, path: str, mode: str = "overwrite") -> str:

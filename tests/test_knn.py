@@ -3,7 +3,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reference_rows import assert_same
-from tastemap.operators import knn, similarity
+from tastemap.operators import encoding, knn, similarity
 from tastemap.plans import knn_jobs as kj
 
 P = dict(min_user=5, min_item=5)
@@ -154,3 +154,27 @@ def test_saved_model_answers_without_training(spark, sf001, tmp_path):
     assert assert_same(lists, sf001, "knn_recommend", **P) > 0
     with pytest.raises(AnalysisException):
         kj.score_from_saved_knn_job(spark, sf001, model=str(tmp_path / "missing"))
+
+
+@pytest.mark.parametrize("min_user, min_item", [(5, 5), (50, 110)])
+def test_everyone_gets_a_full_list(spark, sf001, min_user, min_item):
+    limits = dict(min_user=min_user, min_item=min_item)
+    lists = kj.recommend_whole_audience_job(spark, sf001, **limits)
+    assert assert_same(lists, sf001, "recommend_whole_audience", **limits) > 0
+    assert {r["count"] for r in lists.groupBy("user_id").count().collect()} == {10}
+
+
+def test_lists_end_where_the_products_do(spark):
+    rated = spark.createDataFrame([("a", "p"), ("a", "q"), ("b", "p"), ("c", "r")], "user_id string, item_id string")
+    users = spark.createDataFrame([("a",), ("b",), ("new",)], "user_id string")
+    own = spark.createDataFrame([("b", 1, "r", 4.5)], "user_id string, rank int, item_id string, score double")
+    assert {tuple(r) for r in knn.fill_up(own, users, rated, 2).collect()} == {
+        ("a", 1, "r", "popular", None), ("b", 1, "r", "personal", 4.5), ("b", 2, "q", "popular", None),
+        ("new", 1, "p", "popular", None), ("new", 2, "q", "popular", None)}
+
+
+def test_unseen_items_meet_in_a_grid(spark, sf001, monkeypatch):
+    small = lambda users, catalogue: encoding_pairs(users, catalogue, block=50, group=7)
+    encoding_pairs = encoding.user_catalogue_pairs
+    monkeypatch.setattr(encoding, "user_catalogue_pairs", small)
+    assert assert_same(kj.unseen_items_job(spark, sf001, **P), sf001, "unseen_items", **P) > 0
