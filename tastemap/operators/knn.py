@@ -296,9 +296,15 @@ def knn_basic_predict(ratings: DataFrame, corated: DataFrame, requests: DataFram
     )
 
 
-def knn_basic_recommend(ratings: DataFrame, corated: DataFrame, users: DataFrame, k: int = 20, n: int = 10) -> DataFrame:
+def knn_basic_recommend(
+    ratings: DataFrame, corated: DataFrame, users: DataFrame, k: int = 20, n: int = 10, catalogue: DataFrame | None = None
+) -> DataFrame:
     """Top-``n`` items the user has not rated by the baseline guess.
 
+    By default lists go to users with ratings and draw on the rated items. With a
+    ``catalogue`` (``item_id``) they draw on all of its items, and users without any
+    rating get a list too, in which every item scores the clipped mean.
+
     Candidates reachable through a positive co-rated sim are scored; every
     other unseen item scores the clipped mean, so only the ``n`` smallest
     such item ids per user can make the list. Those are found among the
@@ -314,9 +320,11 @@ def knn_basic_recommend(ratings: DataFrame, corated: DataFrame, users: DataFrame
     scored = _nearest_mean(unseen, k).select("user_id", "item_id", _clip("_score").alias("score"))
 
     # Fallback items: the smallest unseen, unscored catalogue ids per user.
-    catalogue = _catalogue_codes(ratings)
+    coded = _catalogue_codes(ratings if catalogue is None else catalogue)
     excluded = seen.unionByName(scored.select("user_id", "item_id"))
     reach_n = excluded.groupBy("user_id").agg(F.count(F.lit(1)).alias("_x"))
+    if catalogue is not None:
+        reach_n = users.select("user_id").distinct().join(reach_n, on="user_id", how="left").select("user_id", F.coalesce("_x", F.lit(0)).alias("_x"))
     # Probe positions 0 .. x + n - 1, generated in chunks that are spread over
     # tasks first, so a reviewer with a huge history is not expanded by one task.
     chunk = PROBE_CHUNK
@@ -326,7 +334,7 @@ def knn_basic_recommend(ratings: DataFrame, corated: DataFrame, users: DataFrame
     last = F.least(F.col("_c") * chunk + (chunk - 1), F.col("_x") + F.lit(n - 1))
     probe = chunks.select("user_id", F.explode(F.sequence(F.col("_c") * chunk, last)).alias("idx"))
     fallback = (
-        probe.join(catalogue, on="idx")
+        probe.join(coded, on="idx")
         .join(excluded, on=["user_id", "item_id"], how="left_anti")
         .select("user_id", "item_id", _clip(F.lit(mu)).alias("score"))
     )

@@ -16,7 +16,7 @@ from tastemap.operators import knn, metrics, similarity, splits, training
 from tastemap.plans.cleaning_jobs import DEFAULT_MIN_ITEM, DEFAULT_MIN_USER, clean
 from tastemap.plans.factor_jobs import global_fold_split, rmse_job, saved_model_user_metrics, saved_models
 from tastemap.plans.training_jobs import BASELINE, baseline_scores, with_missing_ids
-from tastemap.session import new_output_path, read_if_written
+from tastemap.session import cut_lineage, new_output_path, read_if_written
 
 K = 10
 ALL_METRICS = (*metrics.METRICS, "rmse")
@@ -41,6 +41,7 @@ def _requests(test: DataFrame) -> DataFrame:
 
 def _knn_parts(train: DataFrame, test: DataFrame, k_nb: int = 20):
     model = knn.train_item_knn(train, k_nb)
+    model.neighbors = cut_lineage(model.neighbors)  # read for the lists, the guesses and the saved model
     users = test.select("user_id").distinct()
     lists = knn.knn_recommend(model, users, K)
     req = _requests(test)
@@ -209,16 +210,16 @@ def evaluate_baselines_job(spark, folder, mode: str = "loo", k=20, min_user=DEFA
         raise ValueError(f"mode must be 'loo' or 'crossval', not {mode!r}")
     ratings = clean(spark, folder, min_user, min_item)
     if mode == "loo":
-        folds = [splits.train_test(splits.split_leave_one_out(ratings))]
+        folds = [splits.train_test(cut_lineage(splits.split_leave_one_out(ratings)))]
     else:
-        folded = splits.split_global_kfold(ratings, 5, 42)
+        folded = cut_lineage(splits.split_global_kfold(ratings, 5, 42))
         folds = [splits.train_test(folded, f) for f in range(5)]
     units, preds = [], []
     for f, (train, test) in enumerate(folds):
         truth = test.select("user_id", "item_id")
         users = test.select("user_id").distinct()
-        corated = similarity.item_cosine_corated(train)
-        kl = knn.knn_basic_recommend(train, corated, users, k, K)
+        corated = cut_lineage(similarity.item_cosine_corated(train))
+        kl = knn.knn_basic_recommend(train, corated, users, k, K, catalogue=ratings.select("item_id").distinct())
         kp = knn.knn_basic_predict(train, corated, _requests(test), k).join(_requests(test).select("request_id", "rating"), on="request_id")
         factors = training.train_sgd(train, BASELINE)
         mu = training.mean_rating(train)

@@ -178,3 +178,12 @@ def test_unseen_items_meet_in_a_grid(spark, sf001, monkeypatch):
     encoding_pairs = encoding.user_catalogue_pairs
     monkeypatch.setattr(encoding, "user_catalogue_pairs", small)
     assert assert_same(kj.unseen_items_job(spark, sf001, **P), sf001, "unseen_items", **P) > 0
+
+
+def test_baseline_lists_of_a_whole_catalogue(spark, small):
+    # G has no rating at all, and neither has the reviewer "new"; the mean rating is 3.428571.
+    catalogue = spark.createDataFrame([(i,) for i in "ABCDEFG"], "item_id string")
+    users = spark.createDataFrame([("u5",), ("new",)], "user_id string")
+    got = knn.knn_basic_recommend(small, similarity.item_cosine_corated(small), users, n=10, catalogue=catalogue).collect()
+    lists = {u: [r.item_id for r in sorted(got, key=lambda r: r["rank"]) if r.user_id == u] for u in ("u5", "new")}
+    assert lists == {"u5": list("ABCDEG"), "new": list("ABCDEFG")} and {round(r.score, 6) for r in got} == {3.428571}
