@@ -17,6 +17,8 @@ splits a hot product's partition otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,17 +143,32 @@ def _round_half_even(x: float) -> int:
 def kcore_ratings(ratings: DataFrame, min_user: int = 50, min_item: int = 110) -> DataFrame:
     """Largest subset in which every reviewer and product meets its minimum.
 
-    Both filters repeat until a round removes nothing. Each round's result is
-    checkpointed, so lineage stays short and a lost executor costs one round.
+    The ratings are written once and peeled by change lists: each round looks up
+    only the ratings of what the last round removed, and takes them off the
+    counts of the reviewers and products on their other side. What a round
+    writes are those changes, so a long chain of removals never rewrites the ratings.
     """
     current = cut_lineage(ratings.select(*PAIR_KEY, "rating", "ts"))
-    size = current.count()
-    while True:
-        current = cut_lineage(filter_popular_items(filter_active_users(current, min_user), min_item))
-        left = current.count()
-        if left == size:
-            return current
-        size = left
+    sides = (("user_id", "item_id", min_user), ("item_id", "user_id", min_item))
+    named = lambda side: (F.lit(side).alias("side"), F.col(side).alias("id"))
+    counts = cut_lineage(reduce(DataFrame.unionByName, (
+        current.groupBy(side).agg(F.count(F.lit(1)).alias("n")).select(*named(side), "n", F.lit(least).alias("least")) for side, _, least in sides)))
+    gone = cut_lineage(counts.where(F.col("n") < F.col("least")).select("side", "id"))
+    # Ratings lost by each touched id: before the last round, and in it.
+    lost = cut_lineage(counts.where(F.lit(False)).select("side", "id", F.lit(0).cast("long").alias("before"), F.lit(0).cast("long").alias("now")))
+    while not gone.isEmpty():
+        changes = [current.join(gone.where(F.col("side") == side).select(F.col("id").alias(side)), on=side).groupBy(other).agg(
+            F.count(F.lit(1)).alias("now")).select(*named(other), F.lit(0).cast("long").alias("before"), "now") for side, other, _ in sides]
+        earlier = lost.select("side", "id", (F.col("before") + F.col("now")).alias("before"), F.lit(0).cast("long").alias("now"))
+        lost = cut_lineage(reduce(DataFrame.unionByName, changes, earlier).groupBy("side", "id").agg(F.sum("before").alias("before"), F.sum("now").alias("now")))
+        left = F.col("n") - F.col("before")
+        fell = (left >= F.col("least")) & (left - F.col("now") < F.col("least"))
+        gone = cut_lineage(counts.join(lost.where(F.col("now") > 0), on=["side", "id"]).where(fell).select("side", "id"))
+    short = F.col("n") - F.coalesce(F.col("before") + F.col("now"), F.lit(0)) < F.col("least")
+    dead = cut_lineage(counts.join(lost, on=["side", "id"], how="left").where(short).select("side", "id"))
+    for side, _, _ in sides:
+        current = current.join(dead.where(F.col("side") == side).select(F.col("id").alias(side)), on=side, how="left_anti")
+    return current.select(*PAIR_KEY, "rating", "ts")
 
 
 def valid_lines(raw: DataFrame, tokens=NULL_TOKENS) -> DataFrame:

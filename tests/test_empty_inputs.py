@@ -34,12 +34,15 @@ def test_csv_folder_keeps_edge_blanks_and_line_breaks(spark, tmp_path):
     assert back == set(rows)
 
 
-def test_kcore_runs_until_nothing_changes(spark):
+def test_kcore_runs_until_nothing_changes(spark, monkeypatch):
     # A chain in which each removal makes one more reviewer or product too rare; a closed square stays.
     chain = [(f"u{k + d:03d}", f"i{k:03d}", 3.0, 1) for k in range(12) for d in (0, 1)]
     square = [(u, i, 3.0, 1) for u in ("x", "y") for i in ("p", "q")]
     frame = spark.createDataFrame(chain + square, "user_id string, item_id string, rating double, ts long")
+    written, write = [], cleaning.cut_lineage
+    monkeypatch.setattr(cleaning, "cut_lineage", lambda df: written.append(write(df)) or written[-1])
     assert {(r.user_id, r.item_id) for r in cleaning.kcore_ratings(frame, 2, 2).collect()} == {(u, i) for u, i, _, _ in square}
+    assert sum("rating" in df.columns for df in written) == 1 and len(written) > 12  # many rounds, but the ratings are written once
 
 
 def test_baseline_lists_reach_every_reviewer_of_the_audience(spark, sf001):
