@@ -345,7 +345,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     shared = _shared_tokens(docs, text, 8 + total // HELD)
     nodes = settle(rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")))
     able = nodes.join(shared, "node").where("5 * shared >= 4 * n").select("doc_id")
-    docs = settle(docs.select("doc_id", text).join(able, "doc_id"))
+    # A merge join at every size: how many documents share enough tokens has no bound, so their ids are not broadcast.
+    docs = settle(docs.select("doc_id", text).join(able.hint("merge"), "doc_id"))
 
     common = _describe(docs, text).where("doc_id is null").groupBy("node").agg(F.sum("n").alias("n"))
     common = common.orderBy(F.desc("n"), "node").limit(COMMON).toPandas()
