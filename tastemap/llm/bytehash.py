@@ -75,10 +75,21 @@ class ByteHasher:
         """One hash per byte range ``[start, end)``; equal bytes give equal hashes."""
         return (self.sums[end] - self.sums[start]) * self.inverse[start]
 
-    def grams(self, n: int) -> np.ndarray:
-        """The hash of the ``n`` bytes from every position that has so many."""
-        count = max(0, len(self.data) - n + 1)
-        return (self.sums[n:n + count] - self.sums[:count]) * self.inverse[:count]
+    def grams(self, n: int, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of every ``n`` neighbouring characters, and where each part of the data starts among them.
+
+        ``bounds`` cut the data into parts, from 0 to its end; no n-gram runs over a bound.
+        """
+        begin = np.flatnonzero((self.data & 0xC0) != 0x80)  # continuation bytes begin no character
+        at = np.searchsorted(begin, bounds)
+        begin = np.append(begin, len(self.data))
+        whole = np.ones(max(0, len(begin) - n), bool)
+        for k in range(1, n):
+            late = at[1:] - k
+            whole[late[(late >= 0) & (late < len(whole))]] = False
+        first = np.concatenate([[0], np.cumsum(whole)])[np.minimum(at, len(whole))]
+        pick = np.flatnonzero(whole)
+        return self.ranges(begin[pick], begin[pick + n]), first
 
     def words(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of every run of non-blank bytes; ``bounds`` also end a word."""
@@ -91,3 +102,14 @@ class ByteHasher:
         start = np.flatnonzero(~blank & (before | fresh))
         end = np.flatnonzero(~before & (blank | fresh))
         return start, end
+
+
+def part_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sum of each part of ``values``; ``first`` has where the parts start, and the end of the last.
+
+    Each part is summed by itself, so its sum does not depend on its neighbours.
+    """
+    out, full = np.zeros(len(first) - 1), first[1:] > first[:-1]
+    if full.any():
+        out[full] = np.add.reduceat(values, first[:-1][full], dtype=np.float64)
+    return out

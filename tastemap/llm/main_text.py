@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -33,25 +35,37 @@ PART = re.compile(r"[a-z]+")
 
 @dataclass
 class Block:
-    """A run of text without a block element inside, with the tags and class names around it."""
+    """A run of text without a block element inside, with the distinct tags and class names around it."""
 
     text: str
-    around: list[str]
+    around: frozenset[str]
+    own: str
     linked: int
 
 
-def blocks(page: str) -> list[Block]:
+def blocks(page: str, known: Container[str] | None = None) -> list[Block]:
     """The non-empty text blocks of a page in order; white space in them is single spaces.
 
     Scripts, styles, comments and markup are gone and character references are
-    decoded. Unclosed and stray tags do no harm.
+    decoded. Unclosed and stray tags do no harm. With ``known``, other names
+    are left out of ``around``, which bounds its size however deep a page nests.
     """
     out, stack, texts, at, linked, in_link = [], [], [], 0, 0, 0
+    names_open, tags_open, around = Counter(), Counter(), frozenset()
+
+    def close() -> str:
+        """Leave the innermost open element; gives its tag."""
+        tag, names = stack.pop()
+        tags_open[tag] -= 1
+        names_open.subtract(names)
+        return tag
 
     def flush() -> None:
-        nonlocal linked
+        nonlocal linked, around
         if text := " ".join("".join(texts).split()):
-            out.append(Block(text, [name for _, names in stack for name in names], linked))
+            now = frozenset(name for name, n in names_open.items() if n)
+            around = around if now == around else now  # neighbours mostly share theirs
+            out.append(Block(text, around, f"<{stack[-1][0]}>" if stack else "", linked))
         texts.clear()
         linked = 0
 
@@ -76,23 +90,25 @@ def blocks(page: str) -> list[Block]:
             in_link = not closing
         elif tag in BLOCKS:
             flush()
-            open_ = [t for t, _ in stack]
             if closing:
-                if tag in open_:
-                    del stack[len(open_) - 1 - open_[::-1].index(tag):]
+                while tags_open[tag] and close() != tag:
+                    pass
             elif tag not in EMPTY:
                 if stack and stack[-1][0] == "p" or stack and stack[-1][0] == tag and tag in ("li", "td", "th", "tr", "dd", "dt", "option"):
-                    stack.pop()
-                names = [p for m in NAMES.findall(rest) for p in PART.findall("".join(m).lower())]
-                stack.append((tag, [f"<{tag}>", *(f".{n}" for n in names)]))
+                    close()
+                names = [f"<{tag}>", *(f".{p}" for m in NAMES.findall(rest) for p in PART.findall("".join(m).lower()))]
+                names = [n for n in names if known is None or n in known]
+                stack.append((tag, names))
+                tags_open[tag] += 1
+                names_open.update(names)
     flush()
     return out
 
 
 def features(block: Block) -> list[str]:
     """What speaks for or against a block: its surroundings, own tag, length, links and ending."""
-    size, tags = len(block.text), [a for a in block.around if a[0] == "<"]
-    return [*set(block.around), f"own {tags[-1] if tags else ''}", f"size {min(6, size.bit_length() // 2)}",
+    size = len(block.text)
+    return [*block.around, f"own {block.own}", f"size {min(6, size.bit_length() // 2)}",
             f"links {4 * min(block.linked, size) // size}", f"stop {block.text[-1] in '.!?:;'}", "any"]
 
 
@@ -156,7 +172,7 @@ def best_labels(scores: list[float], step: np.ndarray) -> list[int]:
 
 def main_text(page: str, model: BlockModel) -> str:
     """The article blocks of a page joined by single spaces; empty if there are none."""
-    found = blocks(page)
+    found = blocks(page, model.weights)
     labels = best_labels(model.scores(list(map(features, found))), model.step)
     return " ".join(b.text for b, label in zip(found, labels, strict=True) if label)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -24,6 +25,7 @@ from tastemap.llm.bytehash import text_buffers
 from tastemap.session import cut_lineage
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, open boolean"
 OUT_ROWS = 4096
 
@@ -35,8 +37,8 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(shifted)}
 
 
-def byte_encoding(spec: str) -> tiktoken.Encoding:
-    """The encoding of a byte-level BPE tokenizer file, given as its JSON text.
+def byte_ranks(spec: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of tokens and of special tokens in a byte-level BPE tokenizer file, given as its JSON text.
 
     Ids rank the merges in such files, so a rank-based encoder gives the same
     ids several times faster than the library the file was written for.
@@ -44,7 +46,30 @@ def byte_encoding(spec: str) -> tiktoken.Encoding:
     model, alphabet = json.loads(spec), byte_alphabet()
     special = {t["content"]: t["id"] for t in model["added_tokens"]}
     ranks = {bytes(alphabet[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return ranks, special
+
+
+class ByteEncoder:
+    """The ids of whole texts, also of those with very long runs of blanks.
+
+    Splitting such a run by the pattern would need a stack as deep as the run
+    is long. The pattern makes one piece of it, but for the last blank if more
+    text follows, so that piece is cut out and merged by itself.
+    """
+
+    def __init__(self, spec: str):
+        ranks, special = byte_ranks(spec)
+        self.special = tuple(special)
+        self.pieces = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.whole = tiktoken.Encoding("blanks", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def __call__(self, text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in BLANKS.finditer(text):
+            end = run.end() if run.end() == len(text) or text.startswith(self.special, run.end()) else run.end() - 1
+            parts += [self.pieces.encode_to_numpy(text[at:run.start()], allowed_special="all"), self.whole.encode_to_numpy(text[run.start():end])]
+            at = end
+        return np.concatenate([*parts, self.pieces.encode_to_numpy(text[at:], allowed_special="all")]).astype(np.uint32)
 
 
 class Packer:
@@ -111,15 +136,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 204
         spec = file.read()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_encoding(spec)
+        encode = ByteEncoder(spec)
         packer = Packer(size, windows, TaskContext.get().partitionId() << 32)
 
         def rows() -> Iterator[tuple[list[tuple], bool]]:
             for batch in batches:
                 data, at = text_buffers(batch.column(text))
                 for doc, i, j in zip(batch.column("doc_id").to_pylist(), at[:-1].tolist(), at[1:].tolist(), strict=True):
-                    ids = encoding.encode_to_numpy(data[i:j].tobytes().decode("utf-8", "replace"), allowed_special="all")
-                    ids = np.append(ids.astype(np.uint32), np.uint32(end_id))
+                    ids = np.append(encode(data[i:j].tobytes().decode("utf-8", "replace")), np.uint32(end_id))
                     for done in packer.add(doc, 0, ids, len(ids)):
                         yield done, False
             for left in packer.rest():

@@ -1,6 +1,6 @@
 """Quality scores from supervised subword embeddings.
 
-Words and byte n-grams are hashed into rows of an embedding table. A document
+Words, pairs of words and character n-grams are hashed into rows of an embedding table. A document
 is the mean of the rows of all its words and n-grams; a softmax over that mean
 gives the probability of good quality. Table and softmax are trained together
 by stochastic gradient descent in numpy.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.llm.batches import add_columns
-from tastemap.llm.bytehash import ByteHasher, chunks, text_buffers
+from tastemap.llm.bytehash import ByteHasher, chunks, mix, part_sums, text_buffers
 from tastemap.llm.labelled import training_sample
 
 GRAMS = (3, 4)
@@ -36,7 +36,7 @@ class QualityModel:
 
 
 class SubwordFeatures:
-    """The hashed words, word pairs and byte n-grams of texts."""
+    """The hashed words, word pairs and character n-grams of texts."""
 
     def __init__(self):
         self.hasher = ByteHasher(fold_case=False)
@@ -44,36 +44,55 @@ class SubwordFeatures:
     def parts(self, data: np.ndarray, bounds: np.ndarray):
         """Per kind of feature: the row of every feature and where each text starts among them.
 
-        A word pair is one feature when both words are equal, whatever the word.
+        No feature reaches over the end of a text, so a text's features are its own.
         """
         h, shift = self.hasher, np.uint64(64 - BITS)
         h.load(data)
         start, end = h.words(bounds)
-        words = h.ranges(start, end)
-        first = np.searchsorted(start, bounds)
+        words, first = h.ranges(start, end), np.searchsorted(start, bounds)
         yield ((words * np.uint64(0xC2B2AE3D27D4EB4F)) >> shift).astype(np.int32), first
-        pairs = np.ones(len(words), np.int32)
-        pairs[1:][words[1:] == words[:-1]] = 0
-        yield pairs, first
+        inside = np.ones(max(0, len(words) - 1), bool)  # pairs of neighbouring words, without those of two texts
+        inside[first[(first > 0) & (first < len(words))] - 1] = False
+        pairs = mix(words[:-1] * np.uint64(3) + words[1:])[inside]
+        yield (pairs >> shift).astype(np.int32), np.concatenate([[0], np.cumsum(inside)])[np.minimum(first, len(inside))]
         for n in GRAMS:
-            ids = ((h.grams(n) * np.uint64(0xC2B2AE3D27D4EB4F + 2 * n)) >> shift).astype(np.int32)
-            yield ids, np.minimum(bounds, len(ids))
+            grams, first = h.grams(n, bounds)
+            yield ((grams * np.uint64(0xC2B2AE3D27D4EB4F + 2 * n)) >> shift).astype(np.int32), first
 
 
 def _rows(features: SubwordFeatures, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Distinct features of each text and their shares of all its features."""
+    """Distinct features of each text and their weights in its mean; every kind of feature weighs the same."""
     out = []
     for text in texts:
         data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-        ids = np.concatenate([p for p, _ in features.parts(data, np.array([0, len(data)]))])
-        ids, counts = np.unique(ids, return_counts=True)
-        out.append((ids, counts / max(1, counts.sum())))
+        kinds = [ids for ids, _ in features.parts(data, np.array([0, len(data)]))]
+        share = np.concatenate([np.full(len(ids), 1 / (len(kinds) * max(1, len(ids)))) for ids in kinds])
+        ids, at = np.unique(np.concatenate(kinds), return_inverse=True)
+        out.append((ids, np.bincount(at, share, len(ids))))
     return out
 
 
-def train_quality(texts: list[str], y: np.ndarray, dim: int = 8, epochs: int = 6, rate: float = 20.0,
+def calibrated(raw: np.ndarray, y: np.ndarray, steps: int = 25) -> tuple[float, float]:
+    """Scale and shift that turn log-odds into those of a logistic fit on ``y``, both classes weighing the same.
+
+    A little shrinkage keeps the scale finite where the classes do not overlap.
+    """
+    middle, spread = raw.mean(), raw.std() + 1e-9
+    x, fit = np.stack([(raw - middle) / spread, np.ones(len(raw))], axis=1), np.zeros(2)
+    weight = np.where(y == 1, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum()))
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-x @ fit))
+        slope = x.T @ (weight * (p - y)) + 0.003 * fit
+        fit = fit - np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.003 * np.eye(2), slope)
+    return float(fit[0] / spread), float(fit[1] - fit[0] * middle / spread)
+
+
+def train_quality(texts: list[str], y: np.ndarray, dim: int = 8, epochs: int = 6, rate: float = 40.0,
                   batch: int = 32, seed: int = 7) -> QualityModel:
-    """Fit embeddings and softmax on labelled texts; with one class or no rows, every score is the prior."""
+    """Fit embeddings and softmax on labelled texts; with one class or no rows, every score is the prior.
+
+    A fifth of the texts is kept from the embeddings and calibrates the scores.
+    """
     y = np.asarray(y, np.int64)
     prior = float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
     if len(set(y.tolist())) < 2:
@@ -85,9 +104,11 @@ def train_quality(texts: list[str], y: np.ndarray, dim: int = 8, epochs: int = 6
     out[:, 0] = -out[:, 1]
     rows = _rows(SubwordFeatures(), texts)
     weight = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum())))
-    steps, step = epochs * -(-len(rows) // batch), 0
+    order = rng.permutation(len(rows))
+    learn, check = order[len(rows) // 5:], order[:len(rows) // 5]
+    steps, step = epochs * -(-len(learn) // batch), 0
     for _ in range(epochs):
-        order = rng.permutation(len(rows))
+        order = rng.permutation(learn)
         for at in range(0, len(order), batch):
             pick = [i for i in order[at:at + batch] if len(rows[i][0])]
             if not pick:
@@ -111,7 +132,10 @@ def train_quality(texts: list[str], y: np.ndarray, dim: int = 8, epochs: int = 6
             sorted_ids = ids[order_ids]
             begin = np.flatnonzero(np.concatenate([[True], sorted_ids[1:] != sorted_ids[:-1]]))
             table[sorted_ids[begin]] -= lr * len(pick) * np.add.reduceat(back[order_ids], begin)
-    return QualityModel((table @ (out[:, 1] - out[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
+    gap, prior = table @ (out[:, 1] - out[:, 0]), float(bias[1] - bias[0])
+    raw = np.array([prior + float(gap[rows[i][0]] @ rows[i][1]) for i in check])
+    scale, shift = calibrated(raw, y[check]) if len(check) else (1.0, 0.0)
+    return QualityModel((scale * gap).astype(np.float32), scale * prior + shift)
 
 
 def quality_scores(model: QualityModel, column: pa.Array, features: SubwordFeatures) -> np.ndarray:
@@ -123,12 +147,8 @@ def quality_scores(model: QualityModel, column: pa.Array, features: SubwordFeatu
         if not len(piece):
             continue
         bounds = offsets[i:j + 1] - offsets[i]
-        total, count = np.zeros(j - i), np.zeros(j - i)
-        for ids, first in features.parts(piece, bounds):
-            sums = np.concatenate([[0.0], np.cumsum(model.gap[ids], dtype=np.float64)])
-            total += sums[first[1:]] - sums[first[:-1]]
-            count += np.diff(first)
-        out[i:j] += total / np.maximum(count, 1)
+        means = [part_sums(model.gap[ids], first) / np.maximum(np.diff(first), 1) for ids, first in features.parts(piece, bounds)]
+        out[i:j] += sum(means) / len(means)
     return 1 / (1 + np.exp(-out))
 
 

@@ -41,6 +41,15 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(r.ljust(width, b"\0") for r in rows), np.float64).reshape(len(rows), -1)
 
 
+def _first_best(score: np.ndarray, k: int) -> np.ndarray:
+    """Whether each score is among the ``k`` largest of its row, equal ones taken from the left."""
+    if score.shape[1] <= k:
+        return np.ones(score.shape, bool)
+    least = np.partition(score, -k, axis=1)[:, -k, None]
+    above, level = score > least, score == least
+    return above | level & (np.cumsum(level, axis=1) <= k - above.sum(1, keepdims=True))
+
+
 def tile_top(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.Table:
     """The ``k`` best vectors of a shard for each query, ties to the smaller id, a query's own id left out."""
     order = np.argsort(ids, kind="stable")
@@ -48,16 +57,22 @@ def tile_top(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vector
     width = max(queries.shape[1], vectors.shape[1])
     queries, vectors = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (queries, vectors))
     bound = max(1, width) * float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0))
-    exact = bound < 2.0**53 / len(ids)
+    together = bound < 2.0**53 / len(ids)
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for at in range(0, len(queries), rows := max(1, (1 << 22) // len(ids))):
         q, own = queries[at:at + rows], query_ids[at:at + rows, None] == ids[None, :]
-        if exact:  # score and position in one number, so that no two are equal; own rows get the least one that can be negated
+        if together:  # score and position in one number, so that no two are equal; own rows get the least one that can be negated
             score = (q @ vectors.T).astype(np.int64)
             key = np.where(own, np.iinfo(np.int64).min + 1, score * len(ids) + np.arange(len(ids))[::-1])
             best = np.argpartition(-key, k, axis=1)[:, :k] if len(ids) > k else np.tile(np.arange(len(ids)), (len(q), 1))
+        elif bound < 2.0**53:  # doubles hold every score exactly, but not with its position
+            score = q @ vectors.T
+            who, best = np.nonzero(_first_best(np.where(own, -np.inf, score), k) & ~own)
+            found.append((query_ids[at + who], ids[best], score[who, best].astype(np.int64)))
+            continue
         else:
-            score = q.astype(object) @ vectors.T.astype(object)
+            whole = np.frompyfunc(int, 1, 1)  # Python integers have any size
+            score = whole(q) @ whole(vectors.T)
             score = np.vectorize(lambda v: min(max(int(v), -(2**63)), 2**63 - 1), otypes=[object])(score).astype(np.int64)
             best = np.array([np.lexsort((np.arange(len(ids)), [-int(v) for v in row], own[i]))[:k] for i, row in enumerate(score)])
         who = np.repeat(np.arange(len(q)), best.shape[1])

@@ -2,7 +2,7 @@
 
 Only whole documents are labelled, yet a toxic document is mostly harmless
 sentences. Each sentence gets a probability of its own from its hashed words
-and byte n-grams, and a document is toxic unless all its sentences are
+and character n-grams, and a document is toxic unless all its sentences are
 harmless (noisy-or). Sentences without evidence count as harmless, however
 many there are, so that length alone makes no document toxic. Training through that rule teaches the sentence scorer,
 which then also says where the offence is.
@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.llm.batches import add_columns
-from tastemap.llm.bytehash import ByteHasher, chunks, text_buffers
+from tastemap.llm.bytehash import ByteHasher, chunks, part_sums, text_buffers
 from tastemap.llm.labelled import training_sample
 
 GRAMS = (4, 5)
 BITS = 19
-DOUBT = 0.2  # sentences less likely toxic than this do not add to the score of their text
+DOUBT = 0.25  # evidence from sentences less likely toxic than this fades out steeply
 STOPS = (33, 46, 63, 10)  # ! . ? and line feed end a sentence
 
 
@@ -35,6 +35,18 @@ class ToxicityModel:
     bias: float
 
 
+def evidence(p: np.ndarray) -> np.ndarray:
+    """What sentences of probability ``p`` add to the score of their text.
+
+    Close to ``p`` for clear cases and far below it for doubtful ones, so that
+    thousands of slightly unusual sentences do not add up to an offence.
+    Training uses ``p`` itself: doubtful sentences of harmless documents
+    are what it learns most from.
+    """
+    q = (p / DOUBT) ** 8
+    return p * q / (1 + q)
+
+
 class SentenceFeatures:
     """The hashed words and n-grams of texts, with the bounds of their sentences."""
 
@@ -54,8 +66,8 @@ class SentenceFeatures:
         start, end = h.words(edges[:-1])
         yield ((h.ranges(start, end) * np.uint64(0xC2B2AE3D27D4EB4F)) >> shift).astype(np.int32), np.searchsorted(start, edges)
         for n in GRAMS:
-            ids = ((h.grams(n) * np.uint64(0xC2B2AE3D27D4EB4F + 2 * n)) >> shift).astype(np.int32)
-            yield ids, np.minimum(edges, len(ids))
+            grams, first = h.grams(n, edges)
+            yield ((grams * np.uint64(0xC2B2AE3D27D4EB4F + 2 * n)) >> shift).astype(np.int32), first
 
 
 def train_toxicity(texts: list[str], y: np.ndarray, steps: int = 3000, rate: float = 0.3, batch: int = 32,
@@ -122,7 +134,7 @@ def train_toxicity(texts: list[str], y: np.ndarray, steps: int = 3000, rate: flo
 def toxicity_scores(model: ToxicityModel, column: pa.Array, features: SentenceFeatures, least: float = 0.5):
     """Noisy-or score of every text, and the byte ranges of its sentences that score ``least`` or more.
 
-    A text without a sentence of at least ``DOUBT`` has score 0.
+    Sentences without any feature that the model knows count as harmless.
     """
     data, offsets = text_buffers(column)
     out, spans = np.zeros(len(column)), [[] for _ in range(len(column))]
@@ -132,14 +144,14 @@ def toxicity_scores(model: ToxicityModel, column: pa.Array, features: SentenceFe
             continue
         bounds = offsets[i:j + 1] - offsets[i]
         edges = features.sentences(piece, bounds)
-        logit = np.full(len(edges) - 1, model.bias)
+        logit, known = np.full(len(edges) - 1, model.bias), np.zeros(len(edges) - 1)
         for ids, first in features.parts(piece, edges):
-            sums = np.concatenate([[0.0], np.cumsum(model.weight[ids], dtype=np.float64)])
-            logit += sums[first[1:]] - sums[first[:-1]]
-        p = 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
-        safe = np.concatenate([[0.0], np.cumsum(np.log1p(-np.minimum(np.where(p >= DOUBT, p, 0), 1 - 1e-12)))])
-        at = np.searchsorted(edges, bounds)
-        out[i:j] = np.abs(np.expm1(np.minimum(safe[at[1:]] - safe[at[:-1]], 0)))
+            weight = model.weight[ids]
+            logit += part_sums(weight, first)
+            known += part_sums(weight != 0, first)
+        p = np.where(known > 0, 1 / (1 + np.exp(-np.clip(logit, -50, 50))), 0)
+        safe = part_sums(np.log1p(-np.minimum(evidence(p), 1 - 1e-12)), np.searchsorted(edges, bounds))
+        out[i:j] = np.abs(np.expm1(np.minimum(safe, 0)))
         for s in np.flatnonzero(p >= least):
             row = int(np.searchsorted(bounds, edges[s], side="right")) - 1
             spans[i + row].append({"start": int(edges[s] - bounds[row]), "end": int(edges[s + 1] - bounds[row]), "score": float(p[s])})

@@ -17,6 +17,8 @@ import unicodedata
 import uuid
 from collections import Counter
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ from tastemap.llm.cached_encoder import CachedEncoder, gather
 from tastemap.llm.packing import byte_alphabet
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+LONG_WORD = 1 << 10  # bytes; longer words are merged one at a time
 
 
 class Transducer:
@@ -122,6 +125,7 @@ class WordBpe:
         order = np.argsort(key)
         self.keys, self.ranks = key[order], order
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int64)[order]
+        self.table: dict[int, tuple[int, int]] = {}  # rank and result of each merge, filled for the first long word
         self.tokens = dict(zip(vocab.values(), (t.encode() for t in vocab), strict=True)) | {i: t.encode() for t, i in self.special.items()}
 
     def words(self, text: str) -> list[bytes | int]:
@@ -147,6 +151,9 @@ class WordBpe:
         """Exact ids of distinct words: every word takes its lowest-ranked merge, leftmost first, until none is left."""
         out: list[list[int]] = [[]] * len(words)
         by_length = sorted(range(len(words)), key=lambda i: len(words[i]))
+        while by_length and len(words[by_length[-1]]) > LONG_WORD:
+            i = by_length.pop()
+            out[i] = self._merge_long(words[i])
         at = 0
         while at < len(by_length):
             width = len(words[by_length[min(at + 4095, len(by_length) - 1)]])
@@ -155,6 +162,31 @@ class WordBpe:
             at += rows
         return out
 
+    def _merge_long(self, word: bytes) -> list[int]:
+        """The ids of one long word: possible merges wait in a heap, so that no merge reads the whole word."""
+        text = np.frombuffer(word, np.uint8)
+        ids = np.append(self.inner[text[:-1]], self.last[text[-1]]).tolist()
+        if not self.table:
+            self.table.update(zip(self.keys.tolist(), zip(self.ranks.tolist(), self.merged.tolist(), strict=True), strict=True))
+        table, size = self.table, len(ids)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        waiting = [(found[0], i, pair) for i, pair in enumerate(a << 32 | b for a, b in pairwise(ids)) if (found := table.get(pair))]
+        heapify(waiting)
+        while waiting:
+            _, i, pair = heappop(waiting)
+            j = after[i]
+            if ids[i] < 0 or j >= size or ids[i] << 32 | ids[j] != pair:
+                continue  # one of the two has been merged since
+            ids[i], ids[j], after[i] = table[pair][1], -1, after[j]
+            if after[i] < size:
+                before[after[i]] = i
+            for left in (before[i], i):
+                if left >= 0 and after[left] < size:
+                    pair = ids[left] << 32 | ids[after[left]]
+                    if found := table.get(pair):
+                        heappush(waiting, (found[0], left, pair))
+        return [i for i in ids if i >= 0]
+
     def _merge_block(self, words: list[bytes], chosen: list[int], out: list[list[int]]) -> None:
         lengths = np.array([len(words[i]) for i in chosen])
         width, none = int(lengths.max()), len(self.keys)
