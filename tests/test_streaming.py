@@ -40,7 +40,7 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, sf001, landed_fil
     q = (ingest.valid_stream_lines(ingest.read_landed_stream(spark, landed_files, 1))
          .groupBy("user_id", "item_id")
          .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_lines"), F.max("ts").alias("ts"))
-         .writeStream.outputMode("update").foreachBatch(ingest._upsert_writer(table))
+         .writeStream.outputMode("update").foreachBatch(ingest._upsert_writer(table, ["user_id", "item_id"], compact_every=2))
          .option("checkpointLocation", ckpt).trigger(processingTime="0 seconds").start())
     while q.lastProgress is None or q.lastProgress["batchId"] < 1:
         q.awaitTermination(0.5)
@@ -77,3 +77,25 @@ def test_ingest_batches_resume_and_replay(spark, sf001, tmp_path):
     assert _rows(again, ["user_id", "item_id", "n_lines", "last_batch_id"]) == _rows(lines, ["user_id", "item_id", "n_lines", "last_batch_id"])
     replay = ingest.ingest_batches(spark, raw, state, batches_per_run=50)
     assert _rows(replay, ["user_id", "item_id", "n_lines"]) == _rows(lines, ["user_id", "item_id", "n_lines"])
+
+
+def test_snapshots_replace_the_changes_they_cover(spark, tmp_path):
+    table = str(tmp_path / "log")
+    write = ingest._upsert_writer(table, ["k"], compact_every=2)
+    batch = lambda rows: spark.createDataFrame(rows, "k string, n long")
+    read = lambda: sorted((tuple(r) for r in ingest.read_upsert_log(spark, table, ["k"]).collect()), key=str)
+    write(batch([("a", 1), ("b", 1)]), 0)
+    write(batch([("a", 2), (None, 5)]), 1)  # a snapshot follows
+    write(batch([("b", 3)]), 2)
+    expected = [("a", 2), ("b", 3), (None, 5)]
+    assert read() == expected
+
+    # Rows that only the covered folders could give are no longer read from there.
+    batch([("a", 99)]).withColumn("_micro_batch", F.lit(0).cast("long")).write.mode("overwrite").parquet(f"{table}/micro_batch=0")
+    assert read() == expected
+
+    # A compaction that stops before its commit record leaves a folder that nobody reads.
+    batch([("a", 77)]).withColumn("_micro_batch", F.lit(9).cast("long")).write.parquet(f"{table}/snapshots/unfinished")
+    assert read() == expected
+    write(batch([("c", 4)]), 3)  # the next snapshot builds on the last
+    assert read() == [("a", 2), ("b", 3), ("c", 4), (None, 5)]
