@@ -1,6 +1,7 @@
 import pytest
 
 from reference_rows import assert_same
+from tastemap import session
 from tastemap.plans import cleaning_jobs as cj
 
 
@@ -64,3 +65,17 @@ def test_kcore_is_fixpoint_of_both_filters(spark, sf001):
     key = lambda d: sorted(zip(d.user_id, d.item_id))
     assert key(got) == key(cur) and len(got) > 0
     assert (got.groupby("user_id").size() >= 5).all() and (got.groupby("item_id").size() >= 5).all()
+
+
+def test_more_lines_are_cleaned_by_more_tasks_not_by_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cj, "TASK_ROWS", 100)
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    # Lines made up for the test.
+    lines = spark.range(3000).selectExpr("1L batch_id", "id line_no", "now() received_at", "concat('u', id % 50) user_id", "concat('i', id) item_id", "'4' rating", "'1' ts")
+    lines.write.parquet(f"{tmp_path}/ratings_raw.parquet")
+    assert cj.dedupe_ratings_job(spark, str(tmp_path)).rdd.getNumPartitions() == 8 + 30
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with session.small_tasks(spark, 3000):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert cj.filter_active_users_job(spark, str(tmp_path), 50).count() == 3000
