@@ -4,7 +4,7 @@ training by blocked stochastic gradient descent or alternating least squares.
 A model is three tables: ``models`` (model_id, kind, n_factors, mu, ...),
 ``users`` and ``items`` (model_id, id, factors array<double>, bias). Scoring
 pairs is two equi-joins and an array dot product. Top-N lists over the whole
-catalogue are computed per (item block, user chunk) with one matrix product
+catalogue are computed per (item block, user chunk) with small matrix products
 and a partial top-N per group. Items are visited from the longest factor lists
 down, and a user stops where no shorter one can reach their list any more.
 """
@@ -23,8 +23,11 @@ from tastemap.functions.columns import dot, score_stars
 from tastemap.session import cut_lineage
 
 KINDS = ("plain", "biased")
-ITEMS_PER_BLOCK = 4096
-USERS_PER_CHUNK = 2048
+# Every user row is sent to each block and every item row to each chunk, so both are as large as a task can hold.
+ITEMS_PER_BLOCK = 1 << 19
+USERS_PER_CHUNK = 1 << 17
+# Users and items of one matrix product.
+PRODUCT_USERS, PRODUCT_ITEMS = 2048, 4096
 SCORE_DIGITS = 6
 
 
@@ -83,54 +86,70 @@ def _topn_kernel(n: int, clip=None):
     def run(user_rows: pd.DataFrame, item_rows: pd.DataFrame) -> pd.DataFrame:
         if user_rows.empty or item_rows.empty:
             return pd.DataFrame({c: pd.Series([], dtype=t) for c, t in zip(TOPN_SCHEMA.fieldNames(), ("int64", object, object, "float64"))})
-        item_rows = item_rows.sort_values("item_id", kind="stable").reset_index(drop=True)
+        item_rows = item_rows.sort_values("item_id", kind="stable")
         q = np.stack(item_rows["factors"].to_numpy())
         # A NULL bias makes a biased score NULL, as in SQL arithmetic (NaN here).
         bi = item_rows["bias"].astype("float64").to_numpy()
         ids = item_rows["item_id"].to_numpy()
         pos = {v: i for i, v in enumerate(ids)}
-        p = np.stack(user_rows["factors"].to_numpy())
-        biased = (user_rows["kind"] == "biased").to_numpy()
-        offset = user_rows["mu"].astype("float64").to_numpy() + user_rows["bias"].astype("float64").to_numpy()
-        scores = p @ q.T
-        with np.errstate(invalid="ignore"):
-            scores = np.where(biased[:, None], scores + offset[:, None] + bi[None, :], scores)
-            if clip is not None:
-                scores = np.clip(scores, clip[0], clip[1])
-        keyed = np.round(scores, SCORE_DIGITS)
-        # NULL scores rank after every real score (descending, nulls last).
-        keyed = np.where(np.isnan(keyed), -np.finfo(np.float64).max, keyed)
-        excluded = np.zeros(keyed.shape, dtype=bool)
-        for r, seen in enumerate(user_rows["seen"].to_numpy()):
-            if seen is not None and len(seen):
-                cols = [pos[s] for s in seen if s in pos]
-                excluded[r, cols] = True
-        keyed[excluded] = -np.inf
-        take = min(n, len(ids))
-        # Everything that ties with the last place is kept until ties are settled by item id.
-        last = np.partition(keyed, len(ids) - take, axis=1)[:, len(ids) - take]
-        out_rows, out_cols = np.nonzero(keyed >= last[:, None])
-        order = np.lexsort((out_cols, -keyed[out_rows, out_cols], out_rows))
-        out_rows, out_cols = out_rows[order], out_cols[order]
-        place = np.arange(len(out_rows)) - np.searchsorted(out_rows, np.arange(len(user_rows)))[out_rows]
-        out_rows, out_cols = out_rows[place < take], out_cols[place < take]
-        valid = ~excluded[out_rows, out_cols]
-        out_rows, out_cols = out_rows[valid], out_cols[valid]
-        # Summed again pair by pair, as the last digits of a matrix product depend on its shape.
-        score = (p[out_rows] * q[out_cols]).sum(axis=1)
-        score = np.where(biased[out_rows], score + offset[out_rows] + bi[out_cols], score)
+        biased = user_rows["kind"].iloc[0] == "biased"  # all rows are of one model
+        found = [_best_items(user_rows.iloc[i:i + PRODUCT_USERS], q, bi, pos, biased, n, clip) for i in range(0, len(user_rows), PRODUCT_USERS)]
+        rows = np.concatenate([r + i * PRODUCT_USERS for i, (r, _, _) in enumerate(found)])
         return pd.DataFrame(
             {
-                "model_id": user_rows["model_id"].to_numpy()[out_rows],
-                "user_id": user_rows["user_id"].to_numpy()[out_rows],
-                "item_id": ids[out_cols],
-                "score": score if clip is None else np.clip(score, clip[0], clip[1]),
+                "model_id": user_rows["model_id"].to_numpy()[rows],
+                "user_id": user_rows["user_id"].to_numpy()[rows],
+                "item_id": ids[np.concatenate([c for _, c, _ in found])],
+                "score": np.concatenate([score for _, _, score in found]),
             }
         )
 
     return run
 
 
+def _best_items(users: pd.DataFrame, q: np.ndarray, bi: np.ndarray, pos: dict, biased: bool, n: int, clip) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, item position and score of up to ``n`` items per user that can enter their list, from one small matrix product after another."""
+    lowest, slack = -np.finfo(np.float64).max, 10.0**-SCORE_DIGITS
+    p = np.stack(users["factors"].to_numpy())
+    offset = users["mu"].astype("float64").to_numpy() + users["bias"].astype("float64").to_numpy()
+    seen = [(r, pos[s]) for r, items in enumerate(users["seen"].to_numpy()) if items is not None for s in items if s in pos]
+    seen_rows, seen_cols = np.array(seen, np.int64).reshape(-1, 2).T
+    # An item has to beat this; one that ties with the last of a full list from other blocks may still enter by its id.
+    least = users["least"].astype("float64").to_numpy()
+    bar = np.where(np.isnan(least), -np.inf, np.round(least, SCORE_DIGITS) - slack / 2)
+    rows, cols, keys = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    for i in range(0, len(q), PRODUCT_ITEMS):
+        scores = p @ q[i:i + PRODUCT_ITEMS].T
+        if biased:
+            scores += offset[:, None] + bi[None, i:i + PRODUCT_ITEMS]
+        if clip is not None:
+            np.clip(scores, *clip, out=scores)
+        # NULL scores rank after every real score (descending, nulls last).
+        scores[np.isnan(scores)] = lowest
+        here = (seen_cols >= i) & (seen_cols < i + PRODUCT_ITEMS)
+        scores[seen_rows[here], seen_cols[here] - i] = -np.inf
+        floor, width = bar, scores.shape[1]
+        if width > n and np.isinf(bar).any():
+            floor = np.maximum(bar, np.partition(scores, width - n, axis=1)[:, width - n])
+        # Everything that ties with the last place is kept until ties are settled by item id.
+        r, c = np.nonzero(scores > np.where(floor > lowest, floor - slack, -np.inf)[:, None])
+        key = scores[r, c]
+        key[key > lowest] = np.round(key[key > lowest], SCORE_DIGITS)
+        better = key > bar[r]
+        rows, cols, keys = (np.concatenate(x) for x in ((rows, r[better]), (cols, c[better] + i), (keys, key[better])))
+        order = np.lexsort((cols, -keys, rows))
+        rows, cols, keys = rows[order], cols[order], keys[order]
+        place = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(p)))[rows]
+        full = place == n - 1
+        bar[rows[full]] = keys[full]
+        rows, cols, keys = (x[place < n] for x in (rows, cols, keys))
+    # Summed again pair by pair, as the last digits of a matrix product depend on its shape.
+    score = (p[rows] * q[cols]).sum(axis=1)
+    if biased:
+        score = score + offset[rows] + bi[cols]
+    return rows, cols, score if clip is None else np.clip(score, *clip)
+
+
 def _reach(factors: F.Column, bias: F.Column) -> F.Column:
     """Length of a factor list with its bias appended."""
     return F.sqrt(F.aggregate(factors, F.coalesce(bias * bias, F.lit(0.0)), lambda total, x: total + x * x))
@@ -186,8 +205,7 @@ def recommend(
 
     Items are cut into blocks of similar factor length and about
     :data:`ITEMS_PER_BLOCK` items, users into chunks of about
-    :data:`USERS_PER_CHUNK`; each (block, chunk) group is one matrix product with a
-    partial top-``n``. After each stage of blocks only users go on whose list a
+    :data:`USERS_PER_CHUNK`; each (block, chunk) group gives a partial top-``n``. After each stage of blocks only users go on whose list a
     shorter item can still enter, and only to the blocks that hold such items.
     Seen items travel with the user row, split per item block.
     """
@@ -200,7 +218,7 @@ def recommend(
     itf = itf.withColumn("reach", _reach(F.col("factors"), F.col("bias"))).withColumn("level", level)
     classes = item_blocks(itf)
     known = spark.createDataFrame(classes, "model_id long, level int, parts int, stage int, reach double")
-    chunks = max(1, math.ceil(uf.count() / USERS_PER_CHUNK))
+    chunks = max(1, math.ceil(wanted.count() / USERS_PER_CHUNK))
     uf = uf.withColumn("chunk", F.pmod(F.xxhash64("user_id"), F.lit(chunks)).cast("int"))
     placed = itf.drop("reach").join(F.broadcast(known.drop("reach")), on=["model_id", "level"]).withColumn(
         "part", F.pmod(F.xxhash64("item_id"), F.col("parts")).cast("int"))

@@ -1,6 +1,7 @@
 """Top-N lists from factors: only blocks that can still change a list are visited. All models are made up for the tests."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,3 +45,26 @@ def test_blocks_of_short_items_are_skipped(spark, monkeypatch, model):
     people = users.withColumns({"kind": F.lit("biased"), "mu": F.lit(3.0)}).join(full, "user_id")
     assert 0 < fm.visits(people, blocks).count() < 0.7 * 40 * 20
     assert fm.visits(people.withColumn("least", F.lit(None).cast("double")), blocks).count() == 40 * 20
+
+
+@pytest.mark.parametrize("sizes", [(4, 7), (64, 4), (2048, 4096)])
+def test_lists_are_the_same_whatever_the_size_of_a_product(monkeypatch, sizes):
+    monkeypatch.setattr(fm, "PRODUCT_USERS", sizes[0])
+    monkeypatch.setattr(fm, "PRODUCT_ITEMS", sizes[1])
+    rng = np.random.default_rng(3)
+    p, q = rng.integers(-2, 3, (30, 3)).astype(float), rng.integers(-2, 3, (50, 3)).astype(float)  # many equal scores
+    bias = np.where(np.arange(50) % 9 == 0, np.nan, 0.0)
+    seen = [[f"i{i:02d}" for i in range(50) if (u + i) % 3 and u % 2] for u in range(30)]
+    people = pd.DataFrame({"model_id": 1, "user_id": [f"u{u:02d}" for u in range(30)], "kind": "biased", "mu": 3.0, "factors": list(p), "bias": 0.0, "seen": seen, "least": np.nan})
+    things = pd.DataFrame({"item_id": [f"i{i:02d}" for i in range(50)], "factors": list(q), "bias": bias})
+    got = fm._topn_kernel(20)(people, things.sample(frac=1, random_state=1)).groupby("user_id")["item_id"].apply(list)
+    scores = np.where(np.isnan(bias), -1e9, 3 + p @ q.T)
+    for u in range(30):
+        free = [i for i in np.argsort(-scores[u], kind="stable") if f"i{i:02d}" not in seen[u]]
+        assert got[f"u{u:02d}"] == [f"i{i:02d}" for i in free[:20]]
+
+
+def test_rows_are_sent_to_few_tasks():
+    """A million users and a million items: how often each row of one side is copied for the other."""
+    assert -(-1_000_000 // fm.USERS_PER_CHUNK) <= 8
+    assert -(-1_000_000 // fm.ITEMS_PER_BLOCK) <= 2
