@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.llm.bytehash import ByteHasher
@@ -57,31 +57,56 @@ def _describe(docs: DataFrame, text: str) -> DataFrame:
     return docs.select("doc_id", text).mapInArrow(run, "doc_id bigint, node bigint, n bigint, paths array<array<int>>")
 
 
+def _parts(texts: Column, tokens: Column) -> Column:
+    """Into how many parts so many documents with so many tokens are cut."""
+    return F.ceil(F.greatest(texts / NODE_TEXTS, tokens / NODE_TOKENS)).cast("int")
+
+
 def small_nodes(sets: DataFrame) -> DataFrame:
     """``leaf`` and ``doc`` for every tree node of at least two documents that is small enough to be compared.
 
     ``sets`` has ``doc``, ``n`` and ``paths``. A node that is still large at the
     deepest branch is dealt into parts by hash, differently in every tree, each
-    with the node's first document, so that its members stay connected.
+    with the node's first document, so that its members stay connected. Its rows
+    name it as ``whole``, by which :func:`across_parts` finds the pairs left out.
     """
     open_ = sets.select("doc", "n", F.posexplode("paths").alias("tree", "path"))
     leaves = None
     for depth in range(FIRST, DEPTH + 1):
         keyed = open_.withColumn("leaf", F.xxhash64("tree", F.slice("path", 1, depth)))
-        parts = F.ceil(F.greatest(F.count("*") / NODE_TEXTS, F.sum("n") / NODE_TOKENS)).cast("int")
+        parts = _parts(F.count("*"), F.sum("n"))
         sizes = keyed.groupBy("leaf").agg(F.count("*").alias("texts"), parts.alias("parts"), F.min("doc").alias("first")).where("texts > 1")
         keyed = settle(keyed.join(sizes, "leaf"))
         done = (F.col("parts") == 1) | (F.col("texts") == 2) | F.lit(depth == DEPTH)
         own = F.array(F.pmod(F.xxhash64("doc", "tree"), F.col("parts")).cast("int"))
         part = F.when(F.col("doc") == F.col("first"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own)
-        found = keyed.where(done).select("doc", "n", "tree", "leaf", F.explode(part).alias("part"))
-        found = found.select("doc", "n", "tree", F.xxhash64("leaf", "part").alias("leaf"))
+        found = keyed.where(done).select("doc", "n", "tree", "leaf", F.when((F.col("parts") > 1) & (F.col("texts") > 2), F.col("leaf")).alias("whole"), F.explode(part).alias("part"))
+        found = found.select("doc", "n", "tree", F.xxhash64("leaf", "part").alias("leaf"), "whole")
         leaves = found if leaves is None else leaves.unionByName(found)
         open_ = keyed.where(~done).select("doc", "n", "tree", "path")
         if depth == DEPTH or open_.isEmpty():
             return leaves
 
 
+def across_parts(leaves: DataFrame, known: DataFrame) -> DataFrame:
+    """Leaves in which all documents of a dealt node meet that are not ``known`` to be connected.
+
+    Most of a large node is one group by then. Its other documents are compared
+    with the whole node: both are cut into parts, and each two parts are a leaf.
+    """
+    members = leaves.where("whole is not null").select("doc", "n", "whole").distinct().join(known, "doc", "left").withColumn("root", F.coalesce("root", "doc"))
+    groups = members.groupBy("whole", "root").agg(F.count("*").alias("texts"), F.sum("n").alias("tokens"))
+    nodes = groups.groupBy("whole").agg(F.max(F.struct("texts", "tokens", "root")).alias("main"), F.sum("texts").alias("texts"), F.sum("tokens").alias("tokens"))
+    nodes = nodes.where(F.col("texts") > F.col("main.texts")).select(
+        "whole", F.col("main.root").alias("main"), _parts(F.col("texts"), F.col("tokens")).alias("ps"),
+        _parts(F.col("texts") - F.col("main.texts"), F.col("tokens") - F.col("main.tokens")).alias("qs"))
+    members = settle(members.join(nodes, "whole").withColumns({"p": F.pmod(F.xxhash64("doc"), "ps"), "q": F.pmod(F.xxhash64("doc"), "qs")}))
+    every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - F.lit(1).cast("long")))
+    met = members.select("doc", "n", "root", "whole", "p", every("qs").alias("q")).unionByName(
+        members.where("root != main").select("doc", "n", "root", "whole", every("ps").alias("p"), "q"))
+    return met.distinct().select("doc", "n", "root", F.xxhash64("whole", "p", "q").alias("leaf"))
+
+
 def new_links(docs: np.ndarray, sets: list[np.ndarray], group: np.ndarray) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect different groups; enough of them to connect all that similar sets can."""
     sizes = np.array([len(s) for s in sets], np.int64)
@@ -151,6 +176,9 @@ def chosen_path_groups(docs: DataFrame, text: str = "text") -> DataFrame:
             here = settle(here.join(apart, "leaf"))
         found = settle(_compare(texts, here))
         links = found if links is None else links.unionByName(found)
+    if not leaves.where("whole is not null").isEmpty():
+        rest = settle(across_parts(leaves, components(links).select(F.col("node").alias("doc"), "root")))
+        links = links.unionByName(settle(_compare(texts, rest)))
     roots = components(links).select(F.col("node").alias("doc"), "root")
     named = sets.select("node", "doc").join(roots, "doc", "left").select("node", F.coalesce("root", "doc").alias("component_id"))
     return rows.select("doc_id", "node", "n").join(named, "node", "left").select(

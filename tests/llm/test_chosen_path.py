@@ -48,3 +48,14 @@ def test_groups_equal_comparing_every_pair(spark, monkeypatch, limit):
     got = [tuple(r) for r in cp.chosen_path_groups(frame).collect()]
     assert len(got) == len(rows) and set(got) == plain(rows)
     assert cp.chosen_path_groups(frame.where("false")).count() == 0
+
+
+def test_documents_of_a_large_node_all_meet(spark, monkeypatch):
+    """All texts share most of their words, so they take the same branches; only the two of a pair are similar enough."""
+    words = lambda name, n: [f"{name}w{i}" for i in range(n)]
+    rows = [(2 * pair + k, " ".join(words("all", 80) + words(f"p{pair}", 16) + [f"own{pair}x{k}"])) for pair in range(40) for k in (0, 1)]
+    monkeypatch.setattr(cp, "FIRST", 1)
+    monkeypatch.setattr(cp, "DEPTH", 1)
+    monkeypatch.setattr(cp, "NODE_TEXTS", 2)
+    got = cp.chosen_path_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(80)}
