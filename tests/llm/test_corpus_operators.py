@@ -84,6 +84,14 @@ def test_large_groups_are_compared_in_tiles(docs, monkeypatch):
     assert {tuple(r) for r in ngram_join.near_duplicate_groups(docs).collect()} == expected
 
 
+def test_tokens_take_the_same_room_in_any_number_of_buckets(docs):
+    room = sum((F.length(c) for c in ("token", "owner", "node", "known")), F.lit(0))
+    one, many = (ngram_join._tokens_by_bucket(docs, "text", n).agg(F.sum(room)).first()[0] for n in (1, 500))
+    assert one == many > 0
+    counts = [{tuple(r) for r in ngram_join._shared_tokens(docs, "text", n).collect()} for n in (1, 500)]
+    assert counts[0] == counts[1]
+
+
 def test_repeated_lines(docs, none):
     seen, expected = [], {}
     for r in docs.orderBy("doc_id").collect():
