@@ -3,7 +3,7 @@
 An exact set-similarity join in DataFrame operations only. A line is the set
 of its words. Words are ordered by rarity, so two similar lines share a word
 among the first fifth of theirs; the places of that word, the sizes of the
-sets and a 64-bit sketch rule out most pairs before the sets are compared.
+sets and sketches of them rule out most pairs before the sets are compared.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tastemap.llm.written import settle
 
 COUNTERS = 1 << 16
-BROADCAST_LINES = 1 << 20  # places of up to this many lines, 24 bytes each, are broadcast; more are joined by a shuffle
+WIDE = 8  # numbers of 64 bits in a wide sketch
+BROADCAST_LINES = 1 << 20  # places or pairs of up to this many lines, 24 bytes each, are broadcast; more are joined by a shuffle
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
@@ -28,13 +29,14 @@ def _worded(lines: DataFrame) -> DataFrame:
     return lines.withColumn("words", F.array_distinct(F.array_remove(F.split("line", r"\s+"), "")))
 
 
-def _rarity(lines: DataFrame) -> Column:
-    """How often words occur, by hashed counters over all lines, as one array.
+def _rarity(docs: DataFrame, text: str) -> Column:
+    """How often words occur, by hashed counters over all texts, as one array.
 
     The array has a fixed size and holds logarithms. Words that share a counter
-    look more common than they are, which costs time but no match.
+    look more common than they are, and words beside a tab or a line break are not
+    counted, which costs time but no match: any order of the words finds the same lines.
     """
-    seen = lines.select(F.explode("words").alias("w")).select(F.xxhash64("w").alias("w")).groupBy(F.pmod("w", F.lit(COUNTERS)).alias("i")).agg(F.count("*").alias("n"))
+    seen = docs.select(F.explode(F.split(F.lower(text), " ")).alias("w")).groupBy(F.pmod(F.xxhash64("w"), F.lit(COUNTERS)).alias("i")).agg(F.count("*").alias("n"))
     level = ["0"] * COUNTERS
     for row in seen.select("i", F.round(8 * F.log2(F.col("n") + 1)).cast("int").alias("level")).toLocalIterator():
         level[row.i] = str(row.level)
@@ -44,50 +46,79 @@ def _rarity(lines: DataFrame) -> Column:
 def _heads(lines: DataFrame, rarity: Column) -> DataFrame:
     """One row per distinct line: where it first occurs, its number of words, their sketch and the rarest fifth of them.
 
-    The sketch has a bit for each of 64 classes of words, set if the line has an odd number of the class.
+    The sketch has a bit for each of 128 classes of words, set if the line has an odd number of the class.
+    Its halves are ``low`` and ``high``.
     """
-    def flip(sketch: Column, word: Column) -> Column:
-        return sketch.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(word, F.lit(64)).cast("int")))
+    def sketch(half: int) -> Column:
+        def flip(bits: Column, word: Column) -> Column:
+            own = F.shiftright(word, 6).bitwiseAND(F.lit(1).cast("long")).bitwiseXOR(F.lit(1 - half).cast("long"))
+            return bits.bitwiseXOR(F.call_function("shiftleft", own, word.bitwiseAND(F.lit(63)).cast("int")))
+
+        return F.aggregate("hashes", F.lit(0).cast("long"), flip)
 
     def rank(word: Column) -> Column:
         level = F.element_at(rarity, (F.pmod(word, F.lit(COUNTERS)) + 1).cast("int"))
         return F.shiftleft(level, 32).bitwiseOR(word.bitwiseAND(F.lit(0xFFFFFFFF)))  # words that look alike here are told apart when pairs are verified
 
-    n, hashes = F.size("words"), F.transform("words", lambda w: F.xxhash64(w))
-    prefix = F.slice(F.sort_array(F.transform(hashes, rank)), 1, n - F.ceil(n * 4 / 5).cast("int") + 1)
-    sketch = F.aggregate(hashes, F.lit(0).cast("long"), flip)
-    content = F.struct(n.alias("n"), sketch.alias("sketch"), prefix.alias("prefix"))
+    hashes = F.transform(F.split("line", r"\s+"), lambda w: F.xxhash64(w))
+    lines = lines.withColumn("hashes", hashes).withColumn("hashes", F.array_remove(F.array_distinct("hashes"), F.xxhash64(F.lit(""))))
+    n = F.size("hashes")
+    prefix = F.slice(F.sort_array(F.transform("hashes", rank)), 1, n - F.ceil(n * 4 / 5).cast("int") + 1)
+    content = F.struct(n.alias("n"), sketch(0).alias("low"), sketch(1).alias("high"), prefix.alias("prefix"))
     rows = lines.select("key", F.struct("doc_id", "line_no").alias("at"), content.alias("content"))
     return rows.groupBy("key").agg(F.min("at").alias("at"), F.first("content").alias("content")).select("key", "at", "content.*")
 
 
 def _posted(heads: DataFrame, side: str) -> DataFrame:
-    return heads.select("key", "at", "n", "sketch", F.posexplode("prefix").alias("place", "word")).alias(side)
+    return heads.select("key", "at", "n", "low", "high", F.posexplode("prefix").alias("place", "word")).alias(side)
 
 
 def _may_match() -> Column:
     """Whether lines ``a`` and ``b``, which share a prefix word, pass the length, position and sketch filters."""
     both = F.col("a.n") + F.col("b.n")
     rest = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    return (9 * rest >= 4 * both) & (9 * F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= both)
+    apart = sum(F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in ("low", "high"))
+    return (9 * rest >= 4 * both) & (9 * apart <= both)
 
 
-def _with_words(heads: DataFrame, worded: DataFrame) -> DataFrame:
-    """The lines of ``heads`` with their words, read again from the texts."""
+def _at_places(heads: DataFrame, lines: DataFrame) -> DataFrame:
+    """``key`` and ``line`` of the lines of ``heads``, read again from the texts."""
     places = heads.select("key", "at.*")
     if heads.count() <= BROADCAST_LINES:
         places = F.broadcast(places)
-    return worded.join(places, ["key", "doc_id", "line_no"]).select("key", "words")
+    return lines.join(places, ["key", "doc_id", "line_no"]).select("key", "line")
+
 
+def _wide_sketches(texts: DataFrame) -> DataFrame:
+    """``key``, ``n`` and a sketch like that of :func:`_heads` with 64 * :data:`WIDE` classes, as ``s0``, ``s1`` and so on.
+
+    Sets of a hundred words and more fill the sketch of their head, which then no longer tells them apart.
+    A document given twice has its lines twice in ``texts``; each copy is counted by itself.
+    """
+    word = _worded(texts.withColumn("copy", F.monotonically_increasing_id())).select("key", "copy", F.explode("words").alias("word"))
+    word = word.select("key", "copy", F.xxhash64("word").alias("word"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("word").bitwiseAND(F.lit(63)).cast("int"))
+    own = F.pmod(F.shiftright("word", 6), F.lit(WIDE))
+    sketches = word.groupBy("key", "copy").agg(F.count("*").alias("n"), *[F.bit_xor(F.when(own == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"s{k}") for k in range(WIDE)])
+    return sketches.drop("copy").dropDuplicates(["key"])
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``key`` of the later lines of those ``pairs`` whose word sets have a similarity of at least 0.8."""
-    shared, either = F.size(F.array_intersect("words", "others")), F.size(F.array_union("words", "others"))
-    both = pairs.distinct().join(sets, "key").join(sets.select(F.col("key").alias("earlier"), F.col("words").alias("others")), "earlier")
-    return both.where(5 * shared >= 4 * either).select("key").distinct()
+
+def _verified(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``key`` of the later lines of those ``pairs`` whose word sets have a similarity of at least 0.8.
+
+    Wide sketches rule out nearly all others first, so few texts have to be sent.
+    """
+    others = sketches.select([F.col(c).alias(f"other_{c}") for c in sketches.columns]).withColumnRenamed("other_key", "earlier")
+    apart = sum(F.bit_count(F.col(f"s{k}").bitwiseXOR(F.col(f"other_s{k}"))) for k in range(WIDE))
+    near = pairs.distinct().join(sketches, "key").join(others, "earlier").where(9 * apart <= F.col("n") + F.col("other_n"))
+    near = settle(near.select("key", "earlier"))
+    known = F.broadcast(near) if near.count() <= BROADCAST_LINES else near
+    later, earlier = (_worded(texts.withColumnRenamed("key", side).join(known, side)).select("key", "earlier", F.col("words").alias(side + "_words")) for side in ("key", "earlier"))
+    shared, either = (F.size(found("key_words", "earlier_words")) for found in (F.array_intersect, F.array_union))
+    return settle(later.join(earlier, ["key", "earlier"]).where(5 * shared >= 4 * either).select("key").distinct())
 
 
-def _near(heads: DataFrame, worded: DataFrame) -> DataFrame:
+def _near(heads: DataFrame, lines: DataFrame) -> DataFrame:
     """``key`` of the distinct lines that nearly repeat an earlier one.
 
     Most lines have no possible partner and go out first. The others are
@@ -97,16 +128,18 @@ def _near(heads: DataFrame, worded: DataFrame) -> DataFrame:
     """
     a, b = _posted(heads, "a"), _posted(heads, "b")
     paired = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.key") != F.col("b.key")) & _may_match(), "left_semi")
-    heads = settle(heads.join(paired.select("key").distinct(), "key", "left_semi"))
-    sets = settle(_with_words(heads, worded))
+    partnered = settle(paired.select("key").distinct())
+    heads = settle(heads.join(partnered, "key", "left_semi"))
+    texts = settle(_at_places(heads, lines))
+    sketches = settle(_wide_sketches(texts))
 
     a, b = _posted(heads, "a"), _posted(heads, "b")
-    earliest = b.groupBy("word").agg(F.min(F.struct("at", "key", "n", "sketch", "place")).alias("first")).select("word", "first.*").alias("b")
+    earliest = b.groupBy("word").agg(F.min(F.struct("at", "key", "n", "low", "high", "place")).alias("first")).select("word", "first.*").alias("b")
     candidate = (F.col("a.word") == F.col("b.word")) & (F.col("b.at") < F.col("a.at")) & _may_match()
     names = F.col("a.key").alias("key"), F.col("b.key").alias("earlier")
-    settled = settle(_verified(a.join(earliest, candidate).select(*names), sets))
+    settled = _verified(a.join(earliest, candidate).select(*names), texts, sketches)
     still = _posted(heads.join(settled, "key", "left_anti"), "a")
-    return settled.union(_verified(still.join(b, candidate).select(*names), sets))
+    return settled.union(_verified(still.join(b, candidate).select(*names), texts, sketches))
 
 
 def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -118,9 +151,8 @@ def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     have no lines. Other columns are not read.
     """
     lines = _lines(docs, text)
-    worded = _worded(lines)
-    heads = settle(_heads(worded, _rarity(worded)).where("n > 0"))
-    near = _near(heads, worded)
+    heads = settle(_heads(lines, _rarity(docs, text)).where("n > 0"))
+    near = _near(heads, lines)
 
     firsts = heads.select("key", "at").join(near.withColumn("near", F.lit(True)), "key", "left")
     fate = lines.select("doc_id", "line_no", "key").join(firsts, "key", "left")

@@ -123,6 +123,24 @@ def test_lines_of_colliding_words_stay_and_cleaned_texts_come_out(spark):
     assert {tuple(r) for r in line_dedup.without_repeated_lines(docs, found).collect()} == {(1, "w254943\nsame line here"), (2, "w267111\nlast"), (3, None)}
 
 
+def test_lines_of_a_document_given_twice_are_still_found(spark):
+    rows = [(1, "one two three four five"), (1, "one two three four five"), (2, "one two three four")]
+    got = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.removed for r in got} == {1: [], 2: [0]}
+
+
+def test_few_texts_of_long_lines_are_sent_to_compare_them(spark, monkeypatch):
+    # Made-up lines of 300 words: 40 share a third of them, and one more repeats the first but for ten words.
+    texts = [" ".join([f"common{i}" for i in range(100)] + [f"own{k}_{i}" for i in range(200)]) for k in range(40)]
+    texts.append(texts[0].replace("own0_1", "new0_1", 10))
+    sent = []
+    settle = line_dedup.settle
+    monkeypatch.setattr(line_dedup, "settle", lambda df: sent.append(settle(df)) or sent[-1])
+    got = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id for r in got if r.removed} == {40}
+    assert max(df.count() for df in sent if df.columns == ["key", "earlier"]) == 1
+
+
 def test_word_encoding_equals_the_library(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
