@@ -26,6 +26,8 @@ KINDS = ("plain", "biased")
 # Every user row is sent to each block and every item row to each chunk, so both are as large as a task can hold.
 ITEMS_PER_BLOCK = 1 << 19
 USERS_PER_CHUNK = 1 << 17
+# Users are dealt into at least so many chunks, so that a single block of items is searched by as many tasks.
+LEAST_CHUNKS = 8
 # Users and items of one matrix product.
 PRODUCT_USERS, PRODUCT_ITEMS = 2048, 4096
 SCORE_DIGITS = 6
@@ -90,10 +92,13 @@ def _topn_kernel(n: int, clip=None):
         q = np.stack(item_rows["factors"].to_numpy())
         # A NULL bias makes a biased score NULL, as in SQL arithmetic (NaN here).
         bi = item_rows["bias"].astype("float64").to_numpy()
-        ids = item_rows["item_id"].to_numpy()
-        pos = {v: i for i, v in enumerate(ids)}
         biased = user_rows["kind"].iloc[0] == "biased"  # all rows are of one model
-        found = [_best_items(user_rows.iloc[i:i + PRODUCT_USERS], q, bi, pos, biased, n, clip) for i in range(0, len(user_rows), PRODUCT_USERS)]
+        reach = np.sqrt((q * q).sum(axis=1) + (bi * bi if biased else 0.0))
+        reach[np.isnan(reach)] = np.inf
+        by_reach = np.argsort(-reach, kind="stable")  # also each item's place in the order of ids
+        q, bi, reach, ids = q[by_reach], bi[by_reach], reach[by_reach], item_rows["item_id"].to_numpy()[by_reach]
+        pos = {v: i for i, v in enumerate(ids)}
+        found = [_best_items(user_rows.iloc[i:i + PRODUCT_USERS], q, bi, reach, by_reach, pos, biased, n, clip) for i in range(0, len(user_rows), PRODUCT_USERS)]
         rows = np.concatenate([r + i * PRODUCT_USERS for i, (r, _, _) in enumerate(found)])
         return pd.DataFrame(
             {
@@ -107,8 +112,13 @@ def _topn_kernel(n: int, clip=None):
     return run
 
 
-def _best_items(users: pd.DataFrame, q: np.ndarray, bi: np.ndarray, pos: dict, biased: bool, n: int, clip) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, item position and score of up to ``n`` items per user that can enter their list, from one small matrix product after another."""
+def _best_items(
+    users: pd.DataFrame, q: np.ndarray, bi: np.ndarray, reach: np.ndarray, place_of_id: np.ndarray, pos: dict, biased: bool, n: int, clip
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, item position and score of up to ``n`` items per user that can enter their list, from one small matrix product after another.
+
+    Items come by falling ``reach``; a user takes part only while an item of that reach can still enter their list.
+    """
     lowest, slack = -np.finfo(np.float64).max, 10.0**-SCORE_DIGITS
     p = np.stack(users["factors"].to_numpy())
     offset = users["mu"].astype("float64").to_numpy() + users["bias"].astype("float64").to_numpy()
@@ -118,30 +128,40 @@ def _best_items(users: pd.DataFrame, q: np.ndarray, bi: np.ndarray, pos: dict, b
     least = users["least"].astype("float64").to_numpy()
     bar = np.where(np.isnan(least), -np.inf, np.round(least, SCORE_DIGITS) - slack / 2)
     rows, cols, keys = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    length = np.sqrt((p * p).sum(axis=1) + biased)
     for i in range(0, len(q), PRODUCT_ITEMS):
-        scores = p @ q[i:i + PRODUCT_ITEMS].T
+        most = length * reach[i] + (offset if biased else 0.0)
+        most += 2 * slack + 1e-9 * np.abs(most)
+        who = np.flatnonzero(~((most if clip is None else np.clip(most, *clip)) < bar))
+        if not len(who):
+            break
+        scores = p[who] @ q[i:i + PRODUCT_ITEMS].T
         if biased:
-            scores += offset[:, None] + bi[None, i:i + PRODUCT_ITEMS]
+            scores += offset[who, None] + bi[None, i:i + PRODUCT_ITEMS]
         if clip is not None:
             np.clip(scores, *clip, out=scores)
         # NULL scores rank after every real score (descending, nulls last).
         scores[np.isnan(scores)] = lowest
-        here = (seen_cols >= i) & (seen_cols < i + PRODUCT_ITEMS)
-        scores[seen_rows[here], seen_cols[here] - i] = -np.inf
-        floor, width = bar, scores.shape[1]
-        if width > n and np.isinf(bar).any():
-            floor = np.maximum(bar, np.partition(scores, width - n, axis=1)[:, width - n])
+        row_of = np.full(len(p), -1)
+        row_of[who] = np.arange(len(who))
+        here = (seen_cols >= i) & (seen_cols < i + PRODUCT_ITEMS) & (row_of[seen_rows] >= 0)
+        scores[row_of[seen_rows[here]], seen_cols[here] - i] = -np.inf
+        floor, width = bar[who], scores.shape[1]
+        if width > n and np.isinf(floor).any():
+            floor = np.maximum(floor, np.partition(scores, width - n, axis=1)[:, width - n])
         # Everything that ties with the last place is kept until ties are settled by item id.
         r, c = np.nonzero(scores > np.where(floor > lowest, floor - slack, -np.inf)[:, None])
         key = scores[r, c]
         key[key > lowest] = np.round(key[key > lowest], SCORE_DIGITS)
+        r = who[r]
         better = key > bar[r]
         rows, cols, keys = (np.concatenate(x) for x in ((rows, r[better]), (cols, c[better] + i), (keys, key[better])))
-        order = np.lexsort((cols, -keys, rows))
+        order = np.lexsort((place_of_id[cols], -keys, rows))
         rows, cols, keys = rows[order], cols[order], keys[order]
         place = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(p)))[rows]
         full = place == n - 1
-        bar[rows[full]] = keys[full]
+        # A later item that ties with the last one enters when its id comes first.
+        bar[rows[full]] = np.where(keys[full] > lowest, keys[full] - slack / 2, -np.inf)
         rows, cols, keys = (x[place < n] for x in (rows, cols, keys))
     # Summed again pair by pair, as the last digits of a matrix product depend on its shape.
     score = (p[rows] * q[cols]).sum(axis=1)
@@ -155,19 +175,28 @@ def _reach(factors: F.Column, bias: F.Column) -> F.Column:
     return F.sqrt(F.aggregate(factors, F.coalesce(bias * bias, F.lit(0.0)), lambda total, x: total + x * x))
 
 
-def item_blocks(items: DataFrame) -> list[tuple[int, int, int, int, float]]:
-    """``model_id, level, parts, stage, reach`` of the classes of items with factor lists of similar length.
+def item_blocks(items: DataFrame) -> list[tuple[int, int, int, int, int, float]]:
+    """``model_id, longest, level, parts, stage, reach`` of the classes of items with factor lists of similar length.
 
-    ``reach`` is the greatest length in the class, ``parts`` the number of blocks
-    it is cut into. Longer classes come in earlier stages; each stage holds a few
-    times the items of all before it. At most 256 short rows per model.
+    Neighbouring levels of length ``longest`` to ``level`` form one class as long as they fit in one
+    block; the items of a single level that does not fit are dealt into ``parts`` blocks. ``reach`` is the greatest length in the class.
+    The first class of a model is stage 0, and each later stage holds a few times the items of all before it.
+    At most 256 short rows per model.
     """
     found = items.groupBy("model_id", "level").agg(F.count(F.lit(1)).alias("n"), F.max("reach").alias("reach")).orderBy("model_id", "level").collect()
-    out, before = [], {}
+    classes: list[list] = []
     for row in found:
-        stage = int(math.log(1 + before.get(row.model_id, 0) // ITEMS_PER_BLOCK, 4)) + (before.get(row.model_id, 0) >= ITEMS_PER_BLOCK)
-        out.append((row.model_id, row.level, math.ceil(row.n / ITEMS_PER_BLOCK), stage, row.reach))
-        before[row.model_id] = before.get(row.model_id, 0) + row.n
+        last = classes[-1] if classes else None
+        if last and last[0] == row.model_id and last[3] + row.n <= ITEMS_PER_BLOCK:
+            last[2], last[3] = row.level, last[3] + row.n
+        else:
+            classes.append([row.model_id, row.level, row.level, row.n, row.reach])
+    out, before = [], {}
+    for model_id, longest, level, n, reach in classes:
+        earlier = before.get(model_id, 0)
+        stage = 1 + int(math.log(1 + earlier // ITEMS_PER_BLOCK, 4)) if earlier else 0
+        out.append((model_id, longest, level, math.ceil(n / ITEMS_PER_BLOCK), stage, reach))
+        before[model_id] = earlier + n
     return out
 
 
@@ -204,7 +233,7 @@ def recommend(
     scores are clipped to that range before ranking.
 
     Items are cut into blocks of similar factor length and about
-    :data:`ITEMS_PER_BLOCK` items, users into chunks of about
+    :data:`ITEMS_PER_BLOCK` items, users into :data:`LEAST_CHUNKS` or more chunks of up to about
     :data:`USERS_PER_CHUNK`; each (block, chunk) group gives a partial top-``n``. After each stage of blocks only users go on whose list a
     shorter item can still enter, and only to the blocks that hold such items.
     Seen items travel with the user row, split per item block.
@@ -215,12 +244,13 @@ def recommend(
     uf = users.join(wanted, on="user_id").join(meta, on="model_id").select("model_id", "user_id", "kind", "mu", "factors", "bias")
     level = F.greatest(F.lit(-128), F.least(F.lit(127), F.floor(-4 * F.log2(F.greatest(F.col("reach"), F.lit(1e-30)))))).cast("int")
     itf = items.join(meta.select("model_id"), on="model_id").select("model_id", "item_id", "factors", "bias")
-    itf = itf.withColumn("reach", _reach(F.col("factors"), F.col("bias"))).withColumn("level", level)
+    itf = cut_lineage(itf.withColumn("reach", _reach(F.col("factors"), F.col("bias"))).withColumn("level", level))  # read for every stage
     classes = item_blocks(itf)
-    known = spark.createDataFrame(classes, "model_id long, level int, parts int, stage int, reach double")
-    chunks = max(1, math.ceil(wanted.count() / USERS_PER_CHUNK))
+    known = spark.createDataFrame(classes, "model_id long, longest int, level int, parts int, stage int, reach double")
+    chunks = max(LEAST_CHUNKS, math.ceil(wanted.count() / USERS_PER_CHUNK))
     uf = uf.withColumn("chunk", F.pmod(F.xxhash64("user_id"), F.lit(chunks)).cast("int"))
-    placed = itf.drop("reach").join(F.broadcast(known.drop("reach")), on=["model_id", "level"]).withColumn(
+    levels = known.select("model_id", F.explode(F.sequence("longest", "level")).alias("at"), "level", "parts", "stage")
+    placed = itf.select("model_id", F.col("level").alias("at"), "item_id", "factors", "bias").join(F.broadcast(levels), on=["model_id", "at"]).withColumn(
         "part", F.pmod(F.xxhash64("item_id"), F.col("parts")).cast("int"))
     block = ["model_id", "level", "part"]
     if seen is not None:
@@ -230,6 +260,8 @@ def recommend(
     best = Window.partitionBy("model_id", "user_id").orderBy(F.round("score", SCORE_DIGITS).desc(), F.col("item_id").asc())
     lists = None
     stages = 1 + max((stage for *_, stage, _ in classes), default=0)
+    if stages > 1:
+        uf = cut_lineage(uf)
     for stage in range(stages):
         if lists is None:
             going = uf.withColumn("least", F.lit(None).cast("double"))

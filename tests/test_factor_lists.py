@@ -68,3 +68,13 @@ def test_rows_are_sent_to_few_tasks():
     """A million users and a million items: how often each row of one side is copied for the other."""
     assert -(-1_000_000 // fm.USERS_PER_CHUNK) <= 8
     assert -(-1_000_000 // fm.ITEMS_PER_BLOCK) <= 2
+
+
+def test_short_and_long_items_share_a_block(spark, monkeypatch):
+    """A user is sent once to all items that fit in a block, not once per length."""
+    items = spark.range(400).select(F.lit(1).cast("long").alias("model_id"), (F.col("id") % 20).cast("int").alias("level"), (20.0 - F.col("id") % 20).alias("reach"))
+    assert fm.item_blocks(items) == [(1, 0, 19, 1, 0, 20.0)]
+    monkeypatch.setattr(fm, "ITEMS_PER_BLOCK", 100)
+    assert [(longest, level, parts) for _, longest, level, parts, *_ in fm.item_blocks(items)] == [(0, 4, 1), (5, 9, 1), (10, 14, 1), (15, 19, 1)]
+    monkeypatch.setattr(fm, "ITEMS_PER_BLOCK", 10)
+    assert [parts for _, _, _, parts, *_ in fm.item_blocks(items)] == [2] * 20
