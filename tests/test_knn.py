@@ -187,3 +187,31 @@ def test_baseline_lists_of_a_whole_catalogue(spark, small):
     got = knn.knn_basic_recommend(small, similarity.item_cosine_corated(small), users, n=10, catalogue=catalogue).collect()
     lists = {u: [r.item_id for r in sorted(got, key=lambda r: r["rank"]) if r.user_id == u] for u in ("u5", "new")}
     assert lists == {"u5": list("ABCDEG"), "new": list("ABCDEFG")} and {round(r.score, 6) for r in got} == {3.428571}
+
+
+@pytest.mark.parametrize("rank_by", ["score", "stars"])
+def test_lists_from_small_blocks_of_neighbours(spark, monkeypatch, rank_by):
+    """Only a user's best candidates leave a task, and they do not depend on how ratings and neighbours are dealt out. All rows are made up."""
+    for name, size in (("RATINGS_PER_CHUNK", 20), ("NEIGHBORS_PER_BLOCK", 40), ("PAIRS_AT_ONCE", 7)):
+        monkeypatch.setattr(knn, name, size)
+    rated = {(f"u{u:02d}", f"i{i:02d}"): float((u * i) % 6) for u in range(15) for i in range(30) if (u * 5 + i * i) % 4 == 0}
+    near = {(f"i{i:02d}", f"i{(i * 3 + d) % 30:02d}"): (1 + (i + d) % 5) / 8 for i in range(30) for d in range(1, 7) if (i * 3 + d) % 30 != i}
+    ratings = spark.createDataFrame([(*key, r) for key, r in rated.items()], "user_id string, item_id string, rating double")
+    neighbors = spark.createDataFrame([(i, 1, j, s) for (i, j), s in near.items()], "item_id string, rank int, neighbor_id string, sim double")
+    model, users = knn.ItemKnnModel(neighbors, ratings, 6), ratings.select("user_id").distinct()
+    first = {}
+    for user, item in sorted(rated):
+        first.setdefault(item, user)
+    expected = set()
+    for user in {u for u, _ in rated}:
+        sums = {}
+        for (item, other), sim in near.items():
+            if rated.get((user, other), 0) > 0 and not rated.get((user, item), 0):
+                total, weights, support = sums.get(item, (0, 0, 0))
+                sums[item] = (total + sim * rated[user, other], weights + sim, support + 1)
+        score = {item: round(t / w, 6) for item, (t, w, _) in sums.items()}
+        order = lambda i: (-score[i], i) if rank_by == "score" else (-min(5, max(1, round(score[i]))), i in first, first.get(i, ""), i)
+        expected |= {(user, rank, i, score[i], sums[i][2]) for rank, i in enumerate(sorted(score, key=order)[:3], 1)}
+    got = knn.knn_recommend(model, users, 3, rank_by).collect()
+    assert {(r.user_id, r.rank, r.item_id, round(r.score, 6), r.support) for r in got} == expected
+    assert knn.knn_candidate_scores(model, users, 3).groupBy("user_id").count().agg({"count": "max"}).first()[0] <= 3 * 5
